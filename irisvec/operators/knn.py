@@ -11,6 +11,12 @@ a ``row_number`` window whose limit is pushed below the shuffle
 (``WindowGroupLimit``), so only about k rows per query and task cross the
 network.
 
+Items may carry a code (a category, an inverted-list cell): each batch is
+split by code and every part is multiplied only with the queries allowed
+to see that code.  A category filter therefore costs nothing extra, and
+an IVF probe of ``nprobe`` of ``nlist`` cells costs ``nprobe / nlist`` of
+an exhaustive scan.
+
 When the queries exceed the broadcast bound they are hashed into blocks
 and each block is searched in turn; items are never collected.
 """
@@ -40,12 +46,7 @@ CANDIDATE_SCHEMA = T.StructType(
 )
 
 
-def score_margin(x: np.ndarray) -> np.ndarray:
-    """Scores within this distance of the k-th may tie with it once rounded to six decimals."""
-    return 1e-6 + 1e-9 * np.abs(x)
-
-
-def _make_kernel(bc, metric: str, with_filter: bool, chunk: int = QUERY_CHUNK):
+def _make_kernel(bc, metric: str, code_mode: Optional[str], chunk: int = QUERY_CHUNK):
     # The kernel is a closure importing only numpy and pyarrow, so it is
     # shipped by value and needs nothing of this package on the workers.
     def kernel(batches):
@@ -54,55 +55,41 @@ def _make_kernel(bc, metric: str, with_filter: bool, chunk: int = QUERY_CHUNK):
         import pyarrow.compute as pc
 
         def margin(x):
+            # Scores this close to the k-th may tie with it once rounded to six decimals.
             return 1e-6 + 1e-9 * np.abs(x)
 
         st = bc.value
         qkeys, Q, qsq, ks = st["keys"], st["Q"], st["qsq"], st["k"]
-        qcode = st.get("qcode")
+        lists = st.get("lists")  # code -> query indices allowed to see items of that code
+        open_queries = st.get("open")  # queries that see every item
         values = st.get("values")
         d = Q.shape[1]
         qn = np.sqrt(qsq)
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            ids = rb.column(0).to_numpy(zero_copy_only=False)
-            flat = pc.list_flatten(rb.column(1)).to_numpy(zero_copy_only=False)
-            if flat.size != n * d:
-                raise ValueError(f"item vectors must all have {d} elements")
-            X = flat.astype(np.float64).reshape(n, d)
+        schema = pa.schema([("_qkey", pa.int64()), ("_ikey", pa.int64()), ("score", pa.float64()), ("_k", pa.int32())])
+
+        def block(X, ids, qidx):
+            n = X.shape[0]
             xsq = np.einsum("ij,ij->i", X, X)
             xn = np.sqrt(xsq)
-            icode = None
-            if with_filter:
-                icode = pc.index_in(rb.column(2), value_set=values).fill_null(-2).to_numpy(zero_copy_only=False)
-            for q0 in range(0, len(qkeys), chunk):
-                q1 = min(q0 + chunk, len(qkeys))
-                S = X @ Q[q0:q1].T
+            for q0 in range(0, len(qidx), chunk):
+                qi = qidx[q0 : q0 + chunk]
+                S = X @ Q[qi].T
                 if metric == "cosine":
-                    S /= xn[:, None] * qn[None, q0:q1]
+                    S /= xn[:, None] * qn[None, qi]
                 else:
-                    S = -(xsq[:, None] + qsq[None, q0:q1] - 2.0 * S)
-                if with_filter:
-                    qc = qcode[q0:q1]
-                    allowed = (qc[None, :] == -1) | (icode[:, None] == qc[None, :])
-                    S[~allowed] = -np.inf
-                kk = np.minimum(ks[q0:q1], n)
+                    S = -(xsq[:, None] + qsq[None, qi] - 2.0 * S)
+                kk = np.minimum(ks[qi], n)
                 kmax = int(kk.max())
                 if kmax <= 0:
                     continue
-                if kmax < n:
-                    top = -np.partition(-S, kmax - 1, axis=0)[:kmax]
-                else:
-                    top = S
+                top = -np.partition(-S, kmax - 1, axis=0)[:kmax] if kmax < n else S
                 top = -np.sort(-top, axis=0)
-                thr = top[np.maximum(kk - 1, 0), np.arange(q1 - q0)]
+                thr = top[np.maximum(kk - 1, 0), np.arange(len(qi))]
                 thr = np.where(kk > 0, thr - margin(thr), np.inf)
-                keep = (S >= thr[None, :]) & np.isfinite(S)
-                ii, jj = np.nonzero(keep)
+                ii, jj = np.nonzero((S >= thr[None, :]) & np.isfinite(S))
                 if ii.size == 0:
                     continue
-                qq = q0 + jj
+                qq = qi[jj]
                 if metric == "cosine":
                     exact = np.einsum("ij,ij->i", X[ii], Q[qq]) / (xn[ii] * qn[qq])
                 else:
@@ -111,19 +98,45 @@ def _make_kernel(bc, metric: str, with_filter: bool, chunk: int = QUERY_CHUNK):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(qkeys[qq], pa.int64()),
-                        pa.array(ids[ii].astype(np.int64), pa.int64()),
+                        pa.array(ids[ii], pa.int64()),
                         pa.array(exact, pa.float64()),
                         pa.array(ks[qq].astype(np.int32), pa.int32()),
                     ],
-                    schema=pa.schema(
-                        [("_qkey", pa.int64()), ("_ikey", pa.int64()), ("score", pa.float64()), ("_k", pa.int32())]
-                    ),
+                    schema=schema,
                 )
 
+        everyone = np.arange(len(qkeys))
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            ids = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            flat = pc.list_flatten(rb.column(1)).to_numpy(zero_copy_only=False)
+            if flat.size != n * d:
+                raise ValueError(f"item vectors must all have {d} elements")
+            X = flat.astype(np.float64).reshape(n, d)
+            if code_mode is None:
+                yield from block(X, ids, everyone)
+                continue
+            if code_mode == "string":
+                codes = pc.index_in(rb.column(2), value_set=values).fill_null(-1).to_numpy(zero_copy_only=False)
+            else:
+                codes = rb.column(2).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+            order = np.argsort(codes, kind="stable")
+            sc = codes[order]
+            bounds = np.flatnonzero(np.r_[True, sc[1:] != sc[:-1], True])
+            for b0, b1 in zip(bounds[:-1], bounds[1:]):
+                code = int(sc[b0])
+                rows = order[b0:b1]
+                allowed = lists.get(code)
+                qidx = open_queries if allowed is None else np.union1d(allowed, open_queries)
+                if qidx.size:
+                    yield from block(X[rows], ids[rows], qidx)
+
     return kernel
 
 
-def _broadcast_block(spark: SparkSession, rows, with_filter: bool):
+def _broadcast_block(spark: SparkSession, rows, code_mode: Optional[str], max_code: Optional[int] = None):
     import pyarrow as pa
 
     keys = np.array([r[0] for r in rows], dtype=np.int64)
@@ -132,11 +145,26 @@ def _broadcast_block(spark: SparkSession, rows, with_filter: bool):
         raise ValueError("query vectors must all have the same length")
     ks = np.array([r[2] for r in rows], dtype=np.int64)
     state = {"keys": keys, "Q": Q, "qsq": np.einsum("ij,ij->i", Q, Q), "k": ks}
-    if with_filter:
+    if code_mode == "string":
         vals = sorted({r[3] for r in rows if r[3] is not None})
-        code = {v: i for i, v in enumerate(vals)}
-        state["qcode"] = np.array([-1 if r[3] is None else code[r[3]] for r in rows], dtype=np.int64)
+        index = {v: i for i, v in enumerate(vals)}
+        lists: dict[int, list] = {}
+        open_q = []
+        for j, r in enumerate(rows):
+            if r[3] is None:
+                open_q.append(j)
+            else:
+                lists.setdefault(index[r[3]], []).append(j)
         state["values"] = pa.array(vals, pa.string())
+        state["lists"] = {c: np.array(v, dtype=np.int64) for c, v in lists.items()}
+        state["open"] = np.array(open_q, dtype=np.int64)
+    elif code_mode == "int":
+        lists = {}
+        for j, r in enumerate(rows):
+            for c in r[3]:
+                lists.setdefault(int(c), []).append(j)
+        state["lists"] = {c: np.array(v, dtype=np.int64) for c, v in lists.items()}
+        state["open"] = np.array([], dtype=np.int64)
     return spark.sparkContext.broadcast(state)
 
 
@@ -153,6 +181,8 @@ def topk_candidates(
     k_column: Optional[str] = None,
     item_filter: Optional[str] = None,
     query_filter: Optional[str] = None,
+    item_cell: Optional[str] = None,
+    query_cells: Optional[str] = None,
     max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
 ) -> DataFrame:
     """Candidates (_qkey, _ikey, score, _k) that may be in each query's top k.
@@ -161,24 +191,30 @@ def topk_candidates(
     wins; the kernel ranks by its negation and emits the distance).  The
     per-query k comes from ``k_column`` when given.  With ``item_filter``
     and ``query_filter``, a query with a non-null filter value only sees
-    items whose value equals it exactly.
+    items whose value equals it exactly.  With ``item_cell`` and
+    ``query_cells`` (an array of cells per query), a query only sees items
+    of its cells.
     """
     spark = items.sparkSession
     metric = metric.lower()
     if metric not in ("cosine", "l2"):
         raise ValueError(f"unknown metric {metric}")
-    with_filter = item_filter is not None and query_filter is not None
+    code_mode = None
     qcols = [
         F.col(query_key).cast("long"),
         F.col(query_vector),
         (F.col(k_column).cast("int") if k_column else F.lit(k)),
     ]
-    if with_filter:
-        qcols.append(F.col(query_filter).cast("string"))
-    qsel = queries.select(*qcols)
     icols = [F.col(item_key).cast("long"), F.col(item_vector)]
-    if with_filter:
+    if item_filter is not None and query_filter is not None:
+        code_mode = "string"
+        qcols.append(F.col(query_filter).cast("string"))
         icols.append(F.col(item_filter).cast("string"))
+    elif item_cell is not None and query_cells is not None:
+        code_mode = "int"
+        qcols.append(F.col(query_cells))
+        icols.append(F.col(item_cell).cast("long"))
+    qsel = queries.select(*qcols)
     isel = items.select(*icols)
 
     nq = qsel.count()
@@ -186,16 +222,20 @@ def topk_candidates(
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
     first = qsel.limit(1).collect()[0][1]
     dim = max(len(first), 1)
-    per_query = dim * 8 + 64
-    blocks = max(1, math.ceil(nq * per_query / max_query_bytes))
+    blocks = max(1, math.ceil(nq * (dim * 8 + 64) / max_query_bytes))
     parts = []
     for b in range(blocks):
         block = qsel if blocks == 1 else qsel.where(F.pmod(F.xxhash64(qsel.columns[0]), F.lit(blocks)) == b)
         rows = block.collect()
         if not rows:
             continue
-        bc = _broadcast_block(spark, rows, with_filter)
-        parts.append(isel.mapInArrow(_make_kernel(bc, metric, with_filter), CANDIDATE_SCHEMA))
+        bc = _broadcast_block(spark, rows, code_mode)
+        scan = isel
+        if code_mode == "int":
+            # Only cells some query probes are read; with items partitioned by cell this prunes files.
+            probed = sorted({int(c) for r in rows for c in r[3]})
+            scan = isel.where(F.col(isel.columns[2]).isin(probed))
+        parts.append(scan.mapInArrow(_make_kernel(bc, metric, code_mode), CANDIDATE_SCHEMA))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -230,6 +270,8 @@ def knn(
     k_column: Optional[str] = None,
     item_filter: Optional[str] = None,
     query_filter: Optional[str] = None,
+    item_cell: Optional[str] = None,
+    query_cells: Optional[str] = None,
     max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
 ) -> DataFrame:
     """Exact top-k per query: (query_key, item_key, score, rank).
@@ -250,11 +292,12 @@ def knn(
         k_column=k_column,
         item_filter=item_filter,
         query_filter=query_filter,
+        item_cell=item_cell,
+        query_cells=query_cells,
         max_query_bytes=max_query_bytes,
     )
     if k_column:
-        kmax_row = queries.agg(F.max(F.col(k_column).cast("long"))).collect()[0][0]
-        k_max = int(kmax_row or 0)
+        k_max = int(queries.agg(F.max(F.col(k_column).cast("long"))).collect()[0][0] or 0)
     else:
         k_max = k
     k_max = max(1, min(k_max, 2**31 - 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ def local_session(app_name: str = "irisvec", cores: str = "*", shuffle_partition
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -60,6 +62,22 @@ def local_path(uri: str) -> str:
     return uri
 
 
+def ensure_worker_imports(spark: SparkSession) -> None:
+    """Let local Python workers import this package.
+
+    Clusters ship the package with ``--py-files`` or an image; in local
+    mode the workers inherit ``sc.environment``, so the package's parent
+    folder is added to their PYTHONPATH there.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, asked through the Hadoop file system of the URI."""
     jvm = spark.sparkContext._jvm
@@ -68,4 +86,4 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
-__all__ = ["local_session", "checkpoint_root", "new_work_dir", "local_path", "exists"]
+__all__ = ["local_session", "checkpoint_root", "new_work_dir", "local_path", "exists", "ensure_worker_imports"]
