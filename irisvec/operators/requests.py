@@ -45,5 +45,5 @@ def rejected_vector_requests(requests: DataFrame, dim: int = 512) -> DataFrame:
         distinct_requests(requests)
         .withColumn("reason", query_vector_problem("query_vector", dim))
         .where(F.col("reason").isNotNull())
-        .select("request_id", "received_at", "mode", "reason")
+        .select("request_id", "reason")
     )
