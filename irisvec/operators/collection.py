@@ -99,9 +99,10 @@ def with_reject_reason(rows: DataFrame, spec: CollectionSpec, check_encoder: boo
     """
     key, vec, text = spec.key_column, spec.vector_column, spec.text_column
     distinct = rows.dropDuplicates()
+    # Counted over the same distinct rows with no filter on the key, so the plan's two branches share
+    # one shuffle (exchange reuse); a null key's count row never matches the equi-join.
     key_counts = (
-        distinct.where(F.col(key).isNotNull())
-        .groupBy(key)
+        distinct.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_key_rows"))
         .where(F.col("_key_rows") > 1)
     )

@@ -184,8 +184,8 @@ def topk_candidates(
     item_cell: Optional[str] = None,
     query_cells: Optional[str] = None,
     max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
-) -> DataFrame:
-    """Candidates (_qkey, _ikey, score, _k) that may be in each query's top k.
+) -> tuple[DataFrame, int]:
+    """Candidates (_qkey, _ikey, score, _k) that may be in each query's top k, and the largest k.
 
     ``metric`` is 'cosine' (higher wins) or 'l2' (squared distance, lower
     wins; the kernel ranks by its negation and emits the distance).  The
@@ -217,18 +217,23 @@ def topk_candidates(
     qsel = queries.select(*qcols)
     isel = items.select(*icols)
 
-    nq = qsel.count()
-    if nq == 0:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    first = qsel.limit(1).collect()[0][1]
-    dim = max(len(first), 1)
-    blocks = max(1, math.ceil(nq * (dim * 8 + 64) / max_query_bytes))
-    parts = []
-    for b in range(blocks):
-        block = qsel if blocks == 1 else qsel.where(F.pmod(F.xxhash64(qsel.columns[0]), F.lit(blocks)) == b)
-        rows = block.collect()
+    first = qsel.limit(1).collect()
+    if not first:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA), 0
+    per_query = max(len(first[0][1]), 1) * 8 + 64
+    max_rows = max(1, max_query_bytes // per_query)
+    rows = qsel.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        block_rows = [rows]
+    else:
+        blocks = math.ceil(qsel.count() / max_rows) + 1
+        bucket = F.pmod(F.xxhash64(qsel.columns[0]), F.lit(blocks))
+        block_rows = [qsel.where(bucket == b).collect() for b in range(blocks)]
+    parts, k_max = [], 0
+    for rows in block_rows:
         if not rows:
             continue
+        k_max = max(k_max, max(int(r[2] or 0) for r in rows))
         bc = _broadcast_block(spark, rows, code_mode)
         scan = isel
         if code_mode == "int":
@@ -239,7 +244,7 @@ def topk_candidates(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out, k_max
 
 
 def rank_candidates(cands: DataFrame, k_max: int, descending: bool = True, decimals: int = 6) -> DataFrame:
@@ -280,7 +285,7 @@ def knn(
     scores are compared rounded to six decimals, ties go to the smaller
     item key.  Queries whose k is below 1 return no rows.
     """
-    cands = topk_candidates(
+    cands, k_max = topk_candidates(
         items,
         queries,
         metric=metric,
@@ -296,10 +301,6 @@ def knn(
         query_cells=query_cells,
         max_query_bytes=max_query_bytes,
     )
-    if k_column:
-        k_max = int(queries.agg(F.max(F.col(k_column).cast("long"))).collect()[0][0] or 0)
-    else:
-        k_max = k
     k_max = max(1, min(k_max, 2**31 - 1))
     ranked = rank_candidates(cands, k_max, descending=(metric.lower() == "cosine"))
     return ranked.select(

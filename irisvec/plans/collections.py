@@ -250,11 +250,13 @@ def merge_change_feed(
     spark: SparkSession, start: DataFrame, changes: DataFrame, table: str, spec: CollectionSpec, work_dir: str
 ) -> DataFrame:
     """Merge a change feed into a collection: write the merged version, then switch; ignored changes aside."""
+    start = start.persist()
     ch.ignored_changes(changes, spec.dim).write.mode("overwrite").parquet(f"{work_dir}/ignored_changes")
     counts = ch.change_counts(start, changes, spec.dim).collect()[0].asDict()
     merged = ch.apply_changes(start, changes, spec.dim)
     out = catalog.replace_collection(spark, table, merged, spec, collection_root(spark, table.split(".")[-1]))
     write_report(spark, counts, f"{work_dir}/report")
+    start.unpersist()
     return out
 
 
