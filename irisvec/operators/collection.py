@@ -93,17 +93,19 @@ def with_reject_reason(rows: DataFrame, spec: CollectionSpec, check_encoder: boo
 
     Exact repeats count once.  A key is a duplicate when another distinct
     row carries it.  The duplicate test aggregates key counts (partial
-    aggregation, so a hot key costs nothing extra) and joins them back,
-    letting Spark broadcast the counts when its size estimate allows and
-    split skewed partitions otherwise.
+    aggregation, so a hot key costs nothing extra) and joins them back;
+    the counts hold only duplicated keys, so Spark broadcasts them when
+    its size estimate allows and splits skewed partitions otherwise.
     """
     key, vec, text = spec.key_column, spec.vector_column, spec.text_column
     distinct = rows.dropDuplicates()
-    # Counted over the same distinct rows with no filter on the key, so the plan's two branches share
-    # one shuffle (exchange reuse); a null key's count row never matches the equi-join.
+    # Distinct rows per key, counted by a 96-bit row fingerprint (two independent hashes): this
+    # branch shuffles (key, fingerprint) pairs only, never the vectors, and partial aggregation
+    # keeps a hot key from landing whole in one task.
+    cols = [F.col(c) for c in rows.columns]
     key_counts = (
-        distinct.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_key_rows"))
+        rows.groupBy(key)
+        .agg(F.count_distinct(F.xxhash64(*cols), F.hash(*cols)).alias("_key_rows"))
         .where(F.col("_key_rows") > 1)
     )
     joined = distinct.join(key_counts, on=key, how="left")
