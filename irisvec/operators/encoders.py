@@ -80,6 +80,7 @@ class PooledTensorEncoder:
     pool: int = 14
     seed: int = 11
     modality: str = "image"
+    input: str = "tensor"
 
     @property
     def cache_key(self) -> str:

@@ -184,9 +184,15 @@ def with_encoder_metadata(df: DataFrame, encoder, column: str = "vector") -> Dat
     return df.withColumn(column, F.col(column).alias(column, metadata=meta))
 
 
-def embed_files(files: DataFrame, encoder, accumulator=None, tensor_input: bool = False) -> DataFrame:
-    """(path, vector, error) per file; vector null and error set when decode or encode failed."""
+def embed_files(files: DataFrame, encoder, accumulator=None, tensor_input: bool | None = None) -> DataFrame:
+    """(path, vector, error) per file; vector null and error set when decode or encode failed.
+
+    Encoders whose ``input`` is 'tensor' get the legacy normalised 3x224x224
+    tensor, others the RGB pixels.
+    """
     ensure_worker_imports(files.sparkSession)
+    if tensor_input is None:
+        tensor_input = getattr(encoder, "input", "rgb") == "tensor"
     out = files.select("path", "content").mapInArrow(_embed_kernel(encoder, accumulator, tensor_input), VECTOR_SCHEMA)
     return with_encoder_metadata(out, encoder)
 

@@ -193,6 +193,7 @@ def demo_search(spark: SparkSession, specs: DataFrame, k: int = 5) -> DataFrame:
     inserted = coll.count()
     if inserted != len(DEMO_ROWS):
         raise RuntimeError(f"demo collection holds {inserted} rows, expected {len(DEMO_ROWS)}")
+    write_report(spark, {"inserted": inserted}, new_work_dir(spark, "demo_report"))
     query = spark.createDataFrame([(0, DEMO_QUERY)], "query_id long, vector array<float>")
     hits = knn(coll, query, k=k, metric=spec.metric.lower())
     return hits.select("id", F.round("score", 6).alias("dist"), "rank")
@@ -344,3 +345,17 @@ def dynamic_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 DYNAMIC_FIELDS_SQL = """SELECT id, path, vector, json_object(
   'encoder', encoder, 'category', category, 'article_id', article_id, 'attrs', attrs,
   'created_at', strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')) AS extra FROM image_vectors"""
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct caller rows per conform reason and encoder: what a load keeps and why it drops the rest."""
+    spec = image_spec(spark, tables_dir)
+    reasoned = with_reject_reason(read_table(spark, tables_dir, "image_vectors"), spec)
+    return reasoned.groupBy("reason", "encoder").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("keys")
+    )
+
+
+REJECT_SUMMARY_SQL = with_items(
+    "SELECT reason, encoder, count(*) AS rows, count(DISTINCT id) AS keys FROM r GROUP BY reason, encoder"
+)
