@@ -12,7 +12,7 @@ from irisvec.operators.requests import distinct_requests, normalized_mode
 from irisvec.functions.text import tokens, words
 from irisvec.plans.ingest_log import IMAGE_PREFIX
 from irisvec.plans.report import write_report
-from irisvec.session import new_work_dir
+from irisvec.session import checkpoint_root, new_work_dir
 from irisvec.sources.tables import read_table
 
 CHUNK_WORDS = 200
@@ -75,6 +75,12 @@ def passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.chunk_text(articles(spark, tables_dir), CHUNK_WORDS, CHUNK_OVERLAP)
 
 
+def staged_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages computed once and checkpointed, for jobs that read them several times."""
+    checkpoint_root(spark)
+    return passages(spark, tables_dir).checkpoint(eager=True)
+
+
 def chunk_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """200-word passages with 50 words of overlap and stable ids."""
     return passages(spark, tables_dir)
@@ -113,8 +119,8 @@ def keyword_queries(requests: DataFrame) -> DataFrame:
     )
 
 
-def keyword_hits(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    ps = passages(spark, tables_dir)
+def keyword_hits(spark: SparkSession, tables_dir: str, k: int = 10, ps: DataFrame | None = None) -> DataFrame:
+    ps = ps if ps is not None else staged_passages(spark, tables_dir)
     queries = keyword_queries(read_table(spark, tables_dir, "search_requests"))
     scores = bm.bm25_scores(ps, queries, query_key="request_id")
     return bm.top_k(scores, k, "request_id", "passage_id")
@@ -166,7 +172,8 @@ def build_context(hits: DataFrame, passages_df: DataFrame, budget: int = CONTEXT
 
 def assemble_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A ranked, word-budgeted context text per request from its keyword hits."""
-    return build_context(keyword_hits(spark, tables_dir), passages(spark, tables_dir))
+    ps = staged_passages(spark, tables_dir)
+    return build_context(keyword_hits(spark, tables_dir, ps=ps), ps)
 
 
 ASSEMBLE_CONTEXT_SQL = f"""WITH {BM25_CTE},
@@ -194,9 +201,8 @@ def images_for_hits(hits: DataFrame, passages_df: DataFrame, links: DataFrame) -
 
 def attach_article_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Images of each request's hit articles, for multimodal answers."""
-    return images_for_hits(
-        keyword_hits(spark, tables_dir), passages(spark, tables_dir), article_image_links(spark, tables_dir)
-    )
+    ps = staged_passages(spark, tables_dir)
+    return images_for_hits(keyword_hits(spark, tables_dir, ps=ps), ps, article_image_links(spark, tables_dir))
 
 
 ATTACH_ARTICLE_IMAGES_SQL = f"""WITH {BM25_CTE},
@@ -213,7 +219,7 @@ def synthetic_pairs(spark: SparkSession, tables_dir: str, negatives: int = 3, te
     passages of other articles for it; the split is a hash of the article
     so an article never straddles train and test.
     """
-    ps = passages(spark, tables_dir)
+    ps = staged_passages(spark, tables_dir)
     q = (
         ps.select("passage_id", "article_id", "text")
         .where(F.instr("text", ".") > 0)
