@@ -46,7 +46,7 @@ CANDIDATE_SCHEMA = T.StructType(
 )
 
 
-def _make_kernel(bc, metric: str, code_mode: Optional[str], chunk: int = QUERY_CHUNK):
+def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), out_schema=None, chunk: int = QUERY_CHUNK):
     # The kernel is a closure importing only numpy and pyarrow, so it is
     # shipped by value and needs nothing of this package on the workers.
     def kernel(batches):
@@ -65,9 +65,10 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], chunk: int = QUERY_C
         values = st.get("values")
         d = Q.shape[1]
         qn = np.sqrt(qsq)
-        schema = pa.schema([("_qkey", pa.int64()), ("_ikey", pa.int64()), ("score", pa.float64()), ("_k", pa.int32())])
+        schema = out_schema
+        first_carry = 3 if code_mode is not None else 2
 
-        def block(X, ids, qidx):
+        def block(X, ids, qidx, rows, rb):
             n = X.shape[0]
             xsq = np.einsum("ij,ij->i", X, X)
             xn = np.sqrt(xsq)
@@ -95,13 +96,16 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], chunk: int = QUERY_C
                 else:
                     diff = X[ii] - Q[qq]
                     exact = np.einsum("ij,ij->i", diff, diff)
+                take = pa.array(rows[ii])
+                extra = [rb.column(first_carry + c).take(take) for c in range(len(carry))]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(qkeys[qq], pa.int64()),
                         pa.array(ids[ii], pa.int64()),
                         pa.array(exact, pa.float64()),
                         pa.array(ks[qq].astype(np.int32), pa.int32()),
-                    ],
+                    ]
+                    + extra,
                     schema=schema,
                 )
 
@@ -116,7 +120,7 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], chunk: int = QUERY_C
                 raise ValueError(f"item vectors must all have {d} elements")
             X = flat.astype(np.float64).reshape(n, d)
             if code_mode is None:
-                yield from block(X, ids, everyone)
+                yield from block(X, ids, everyone, np.arange(n), rb)
                 continue
             if code_mode == "string":
                 codes = pc.index_in(rb.column(2), value_set=values).fill_null(-1).to_numpy(zero_copy_only=False)
@@ -131,7 +135,7 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], chunk: int = QUERY_C
                 allowed = lists.get(code)
                 qidx = open_queries if allowed is None else np.union1d(allowed, open_queries)
                 if qidx.size:
-                    yield from block(X[rows], ids[rows], qidx)
+                    yield from block(X[rows], ids[rows], qidx, rows, rb)
 
     return kernel
 
@@ -183,6 +187,7 @@ def topk_candidates(
     query_filter: Optional[str] = None,
     item_cell: Optional[str] = None,
     query_cells: Optional[str] = None,
+    carry: tuple = (),
     max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
 ) -> tuple[DataFrame, int]:
     """Candidates (_qkey, _ikey, score, _k) that may be in each query's top k, and the largest k.
@@ -193,8 +198,11 @@ def topk_candidates(
     and ``query_filter``, a query with a non-null filter value only sees
     items whose value equals it exactly.  With ``item_cell`` and
     ``query_cells`` (an array of cells per query), a query only sees items
-    of its cells.
+    of its cells.  Item columns named in ``carry`` ride along with each
+    candidate, so no join back to the items is needed.
     """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
     spark = items.sparkSession
     metric = metric.lower()
     if metric not in ("cosine", "l2"):
@@ -214,12 +222,15 @@ def topk_candidates(
         code_mode = "int"
         qcols.append(F.col(query_cells))
         icols.append(F.col(item_cell).cast("long"))
+    icols += [F.col(c) for c in carry]
     qsel = queries.select(*qcols)
     isel = items.select(*icols)
+    out_struct = T.StructType(list(CANDIDATE_SCHEMA.fields) + [items.schema[c] for c in carry])
+    arrow_schema = to_arrow_schema(out_struct)
 
     first = qsel.limit(1).collect()
     if not first:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA), 0
+        return spark.createDataFrame([], out_struct), 0
     per_query = max(len(first[0][1]), 1) * 8 + 64
     max_rows = max(1, max_query_bytes // per_query)
     rows = qsel.limit(max_rows + 1).collect()
@@ -240,7 +251,7 @@ def topk_candidates(
             # Only cells some query probes are read; with items partitioned by cell this prunes files.
             probed = sorted({int(c) for r in rows for c in r[3]})
             scan = isel.where(F.col(isel.columns[2]).isin(probed))
-        parts.append(scan.mapInArrow(_make_kernel(bc, metric, code_mode), CANDIDATE_SCHEMA))
+        parts.append(scan.mapInArrow(_make_kernel(bc, metric, code_mode, tuple(carry), arrow_schema), out_struct))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -277,9 +288,10 @@ def knn(
     query_filter: Optional[str] = None,
     item_cell: Optional[str] = None,
     query_cells: Optional[str] = None,
+    carry: tuple = (),
     max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
 ) -> DataFrame:
-    """Exact top-k per query: (query_key, item_key, score, rank).
+    """Exact top-k per query: (query_key, item_key, score, rank, *carry).
 
     Cosine ranks by highest similarity, 'l2' by smallest squared distance;
     scores are compared rounded to six decimals, ties go to the smaller
@@ -299,6 +311,7 @@ def knn(
         query_filter=query_filter,
         item_cell=item_cell,
         query_cells=query_cells,
+        carry=carry,
         max_query_bytes=max_query_bytes,
     )
     k_max = max(1, min(k_max, 2**31 - 1))
@@ -308,4 +321,5 @@ def knn(
         F.col("_ikey").alias(item_key),
         "score",
         F.col("rank").cast("int").alias("rank"),
+        *carry,
     )
