@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,9 @@ COMPACT_INGEST_LOG_SQL = "SELECT DISTINCT path, processed_at FROM ingest_log"
 def ensure_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the ingest log in the catalog (namespace and table created only when absent)."""
     location = f"{tables_dir.rstrip('/')}/ingest_log.parquet"
-    return catalog.ensure_ingest_log(spark, f"{NAMESPACE}_meta.image_ingest_log", location)
+    # One catalog entry per log location, so two folders never share a table.
+    name = f"{NAMESPACE}_meta.image_ingest_log_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+    return catalog.ensure_ingest_log(spark, name, location)
 
 
 ENSURE_INGEST_LOG_SQL = "SELECT path, processed_at FROM ingest_log"
