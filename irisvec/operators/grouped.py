@@ -173,6 +173,27 @@ def grouped_knn(
     Items with a null group take no part.
     """
     spark = items.sparkSession
+    first = queries.select(query_vector).limit(1).collect()
+    if first:
+        per_query = max(len(first[0][0]), 1) * 8 + 64
+        max_rows = max(1, max_query_bytes // per_query)
+        n = queries.limit(max_rows + 1).count()
+        if n > max_rows:
+            # Too many queries for one broadcast: search hash blocks of them one after another.
+            blocks = -(-queries.count() // max_rows) + 1
+            bucket = F.pmod(F.xxhash64(F.col(query_key)), F.lit(blocks))
+            parts = [
+                grouped_knn(
+                    items, queries.where(bucket == b), group_column=group_column, groups=groups, per_group=per_group,
+                    item_key=item_key, item_vector=item_vector, query_key=query_key, query_vector=query_vector,
+                    max_query_bytes=max_query_bytes * 2,
+                )
+                for b in range(blocks)
+            ]
+            out = parts[0]
+            for p in parts[1:]:
+                out = out.unionByName(p)
+            return out
     isel = items.where(F.col(group_column).isNotNull()).select(
         F.col(item_key).cast("long"), F.col(item_vector), F.col(group_column).cast("long")
     )
@@ -191,8 +212,6 @@ def grouped_knn(
         return spark.createDataFrame([], schema)
     keys = np.array([r[0] for r in qrows], dtype=np.int64)
     Q = np.array([np.asarray(r[1], dtype=np.float64) for r in qrows])
-    if Q.nbytes > max_query_bytes:
-        raise ValueError("query block exceeds the broadcast bound; split the queries")
     bc = spark.sparkContext.broadcast({"keys": keys, "Q": Q})
     best = (
         isel.mapInArrow(_best_kernel(bc, groups), _BEST_SCHEMA)

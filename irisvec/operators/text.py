@@ -18,12 +18,16 @@ ARTICLE_COLUMNS = ["article_id", "revision_id", "title", "lang", "url", "revised
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
-    """One row per article: the latest revised_at, ties by larger revision_id; copies count once."""
+    """One row per article: the latest revised_at, ties by larger revision_id.
+
+    Rows sharing a revision_id are exact copies, so ``max_by`` returns the
+    same row however many copies there are; no separate dedup shuffle is
+    needed, and partial aggregation keeps one candidate per page and task.
+    """
     cols = [c for c in revisions.columns if c != "article_id"]
     best = F.max_by(F.struct(*cols), F.struct("revised_at", "revision_id"))
     return (
-        revisions.dropDuplicates(["revision_id"])
-        .groupBy("article_id")
+        revisions.groupBy("article_id")
         .agg(best.alias("_r"))
         .select("article_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
     )
