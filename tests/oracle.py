@@ -1,54 +1,45 @@
 """Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
 
+import datetime as dt
 import math
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 from tests.conftest import TABLES
 
 
-def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_relation(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.sql(sql).df()
+    return con, con.sql(sql)
 
 
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 5)
-    if isinstance(v, (np.floating,)):
-        return _norm(float(v))
-    if isinstance(v, (np.integer,)):
-        return int(v)
-    if isinstance(v, (list, tuple, np.ndarray)):
+        return "nan" if math.isnan(v) else round(v, 5)
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
-    if v is pd.NaT:
-        return None
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns):
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple, np.ndarray)) and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=repr)
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
 def assert_same(spark_df, folder: str, sql: str):
-    got = spark_df.toPandas()
-    want = duckdb_result(folder, sql)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    a, b = rows_of(got, list(got.columns)), rows_of(want, list(want.columns))
-    assert len(a) == len(b), (len(a), len(b))
-    mism = [(x, y) for x, y in zip(a, b) if x != y]
-    assert not mism, mism[:5]
+    con, rel = duckdb_relation(folder, sql)
+    want_cols = list(rel.columns)
+    want = _rows(rel.fetchall())
+    assert spark_df.columns == want_cols, (spark_df.columns, want_cols)
+    got = _rows(spark_df.collect())
+    assert len(got) == len(want), (len(got), len(want))
+    mism = [(x, y) for x, y in zip(got, want) if x != y]
+    assert not mism, mism[:3]
