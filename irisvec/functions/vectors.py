@@ -93,10 +93,16 @@ def l2_distance_squared(a, b) -> Column:
 
 
 def unit(v) -> Column:
-    """The vector scaled to unit length (float elements); null when its norm is zero."""
+    """The vector scaled to unit length (float elements); null when its norm is zero.
+
+    The norm is evaluated once per row (as the argument of ``array_repeat``)
+    rather than inside the element lambda, which would recompute it for
+    every element.
+    """
     v = _c(v)
     n = norm(v)
-    return F.when(n > 0, F.transform(v, lambda x: (x.cast("double") / n).cast("float")))
+    scaled = F.zip_with(v, F.array_repeat(n, F.size(v)), lambda x, m: (x.cast("double") / m).cast("float"))
+    return F.when(n > 0, scaled)
 
 
 def to_float_vector(v) -> Column:
