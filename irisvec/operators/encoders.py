@@ -166,12 +166,71 @@ class OnnxEncoder:
 # The encoder whose vectors the image collection holds, by the name stored with each vector.
 COLLECTION_ENCODER = "clip-ViT-B-32"
 
+# CLIP's published input statistics (per RGB channel) and sizes.
+CLIP_MEAN = (0.48145466, 0.4578275, 0.40821073)
+CLIP_STD = (0.26862954, 0.26130258, 0.27577711)
+CLIP_IMAGE_SIZE = 224
+CLIP_CONTEXT_TOKENS = 77
 
-def default_image_encoder() -> PixelGridEncoder:
+# Session settings naming exported model files; when set (and present) they replace the stand-ins.
+CLIP_IMAGE_MODEL_CONF = "irisvec.encoder.clip.imageModel"
+CLIP_TEXT_MODEL_CONF = "irisvec.encoder.clip.textModel"
+CLIP_TOKENIZER_CONF = "irisvec.encoder.clip.tokenizer"
+
+
+def clip_image_batch(images: list) -> np.ndarray:
+    """CLIP's image input: shorter side to 224, centre crop 224, scale to [0, 1], normalise; (n, 3, 224, 224)."""
+    from irisvec.functions.resample import resize
+
+    out = []
+    size = CLIP_IMAGE_SIZE
+    for img in images:
+        h, w = img.shape[:2]
+        nh, nw = (size, max(size, round(w * size / h))) if h <= w else (max(size, round(h * size / w)), size)
+        r = resize(img, nh, nw)
+        top, left = (nh - size) // 2, (nw - size) // 2
+        c = (r[top : top + size, left : left + size] / 255.0 - np.array(CLIP_MEAN)) / np.array(CLIP_STD)
+        out.append(c.transpose(2, 0, 1))
+    return np.ascontiguousarray(np.stack(out), dtype=np.float32)
+
+
+def clip_text_batch(tokenizer_path: str) -> Callable:
+    """A text batch function: token ids padded or cut to CLIP's 77-token context (text beyond it is dropped)."""
+
+    def prepare(texts: list) -> np.ndarray:
+        from tokenizers import Tokenizer
+
+        tok = Tokenizer.from_file(tokenizer_path)
+        tok.enable_truncation(CLIP_CONTEXT_TOKENS)
+        tok.enable_padding(length=CLIP_CONTEXT_TOKENS)
+        return np.array([e.ids for e in tok.encode_batch(list(texts))], dtype=np.int64)
+
+    return prepare
+
+
+def _conf(name: str) -> Optional[str]:
+    import os
+
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get(name, None) if spark is not None else None
+    return value if value and os.path.exists(value) else None
+
+
+def default_image_encoder():
+    """The exported CLIP image model when the session names one, else the pixel-grid stand-in."""
+    path = _conf(CLIP_IMAGE_MODEL_CONF)
+    if path:
+        return OnnxEncoder(COLLECTION_ENCODER, 512, path, "image", prepare=clip_image_batch)
     return PixelGridEncoder()
 
 
-def default_text_encoder() -> HashingTextEncoder:
+def default_text_encoder():
+    """The exported CLIP text model (with its tokenizer) when the session names them, else the hashing stand-in."""
+    path, tok = _conf(CLIP_TEXT_MODEL_CONF), _conf(CLIP_TOKENIZER_CONF)
+    if path and tok:
+        return OnnxEncoder(COLLECTION_ENCODER, 512, path, "text", prepare=clip_text_batch(tok))
     return HashingTextEncoder()
 
 
