@@ -83,3 +83,31 @@ def test_late_changes_lose_to_newer(spark):
     got = sorted((r.id, r.path) for r in sc.collection_after(start, out).collect())
     want = sorted((r.id, r.path) for r in ch.apply_changes(start, feed.drop("_part"), dim=2).collect())
     assert got == want == [(1, "new"), (3, "c")]
+
+
+def test_image_stream_processes_each_path_once(spark):
+    from irisvec.streaming import images as si
+    from tests.test_png import encode_png
+
+    png = encode_png(np.random.default_rng(1).integers(0, 256, (3, 3, 3)).astype(np.uint8), 2)
+    png2 = encode_png(np.random.default_rng(2).integers(0, 256, (3, 3, 3)).astype(np.uint8), 2)
+    rows = [
+        ("s3a://b/img/a.jpg", T0, len(png), bytearray(png), 0),
+        ("s3a://b/img/junk.jpg", T0, 4, bytearray(b"junk"), 0),  # made-up bad file
+        ("s3a://b/img/sub/c.jpg", T0, len(png), bytearray(png), 1),
+        ("s3a://b/img/a.jpg", T0 + dt.timedelta(days=1), len(png2), bytearray(png2), 2),  # edited later: not redone
+        ("s3a://b/img/d.jpg", T0, len(png2), bytearray(png2), 3),
+    ]
+    table = spark.createDataFrame(
+        rows, "path string, modification_time timestamp, length long, content binary, _part int"
+    )
+    work = new_work_dir(spark, "test_stream_images")
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    src_schema = table.drop("_part").schema
+    _land(table, landing, [0, 1])
+    si.image_stream(spark.readStream.schema(src_schema).option("maxFilesPerTrigger", 1).parquet(landing), "s3a://b/img/", out, ckpt)
+    _land(table, landing, [2, 3])
+    si.image_stream(spark.readStream.schema(src_schema).option("maxFilesPerTrigger", 1).parquet(landing), "s3a://b/img/", out, ckpt)
+    got = sorted(r.path for r in si.collection(spark, out).collect())
+    assert got == ["s3a://b/img/a.jpg", "s3a://b/img/d.jpg"]
+    assert si.log(spark, out).count() == 2
