@@ -117,3 +117,19 @@ def test_incremental(spark, listing):
     again = ingest.run_incremental(spark, files, spec, work_dir=new_work_dir(spark, "i2"), **kw)
     assert again.count() == 0
     assert spark.table(log).count() == 3
+
+
+class _BrokenModel:
+    """An encoder whose model cannot load (made up for the test)."""
+
+    name, dim, modality, cache_key = "broken", 512, "image", "broken-model"
+
+    def load(self):
+        raise OSError("model weights not found")
+
+
+def test_model_that_cannot_load_fails_the_job(spark, listing):
+    from pyspark.errors import PythonException
+
+    with pytest.raises(PythonException, match="model weights not found"):
+        im.embed_files(scan_listing(listing, PREFIX), _BrokenModel()).collect()
