@@ -53,15 +53,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a file: scheme so local tools can open a path Spark wrote."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
 def ensure_worker_imports(spark: SparkSession) -> None:
     """Let local Python workers import this package.
 
@@ -86,4 +77,4 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
-__all__ = ["local_session", "checkpoint_root", "new_work_dir", "local_path", "exists", "ensure_worker_imports"]
+__all__ = ["local_session", "checkpoint_root", "new_work_dir", "exists", "ensure_worker_imports"]
