@@ -56,3 +56,37 @@ def words(text) -> Column:
 def tokens(text) -> Column:
     """Lower-cased runs of Unicode letters and digits."""
     return F.filter(F.split(F.lower(_c(text)), r"[^\p{L}\p{Nd}]+"), lambda w: w != "")
+
+
+# Page parts that never hold article text: code, styling, comments and site chrome.
+HTML_DROP_BLOCKS = ["script", "style", "noscript", "nav", "aside", "header", "footer", "form"]
+
+
+def html_main(html) -> Column:
+    """The page's <article> element when it has one (to the end of the page if unclosed), else its <body>."""
+    h = _c(html)
+    article = F.regexp_extract(h, r"(?is)<article\b[^>]*>(.*?)(?:</article>|$)", 1)
+    body = F.regexp_extract(h, r"(?is)<body\b[^>]*>(.*?)(?:</body>|$)", 1)
+    return F.when(article != "", article).when(body != "", body).otherwise(h)
+
+
+def clean_html(fragment) -> Column:
+    """HTML to plain text: drop comments and non-text blocks, strip tags, decode entities, collapse whitespace."""
+    t = F.regexp_replace(_c(fragment), r"(?s)<!--.*?-->", " ")
+    for tag in HTML_DROP_BLOCKS:
+        t = F.regexp_replace(t, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", " ")
+    t = F.regexp_replace(t, r"<[^>]*>", " ")
+    for ent, ch in ENTITIES:
+        t = F.replace(t, F.lit(ent), F.lit(ch))
+    t = F.regexp_replace(t, WHITESPACE, " ")
+    return F.trim(t)
+
+
+def html_title(html) -> Column:
+    t = F.regexp_extract(_c(html), r"(?is)<title\b[^>]*>(.*?)</title>", 1)
+    return clean_html(t)
+
+
+def html_images(html) -> Column:
+    """Every <img> source of the page, in page order."""
+    return F.regexp_extract_all(_c(html), F.lit(r"(?is)<img\b[^>]*?\bsrc\s*=\s*[\"']([^\"']+)[\"']"), 1)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from irisvec.functions.text import clean_wikitext, is_redirect, words
+from irisvec.functions.text import clean_html, clean_wikitext, html_images, html_main, html_title, is_redirect, words
 
 ARTICLE_COLUMNS = ["article_id", "revision_id", "title", "lang", "url", "revised_at", "wikitext"]
 
@@ -114,3 +114,27 @@ def image_links(latest: DataFrame, listing: DataFrame, prefix: str) -> DataFrame
     return links.join(stored, on="path", how="left").select(
         "article_id", "file_name", "path", F.coalesce(F.col("stored"), F.lit(False)).alias("stored")
     )
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """Raw web pages to (page_id, url, title, text, images): main text only, one page per distinct text.
+
+    Scripts, styles, navigation and other page chrome are dropped before
+    tags are stripped, so markup inside scripts never leaks into the text.
+    Pages whose text is empty are dropped; among pages with identical text
+    the smallest page_id stays.
+    """
+    cleaned = pages.select(
+        "page_id",
+        "url",
+        html_title("html").alias("title"),
+        clean_html(html_main("html")).alias("text"),
+        html_images("html").alias("images"),
+    )
+    first = F.min_by(F.struct("page_id", "url", "title", "images"), F.col("page_id"))
+    return (
+        cleaned.where(F.col("text") != "")
+        .groupBy("text")
+        .agg(first.alias("_p"))
+        .select("_p.page_id", "_p.url", "_p.title", "text", "_p.images")
+    )

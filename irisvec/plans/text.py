@@ -252,3 +252,29 @@ def synthetic_pairs(spark: SparkSession, tables_dir: str, negatives: int = 3, te
         F.coalesce(F.col("negatives"), F.array().cast("array<bigint>")).alias("negatives"),
         split.alias("split"),
     )
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw web pages to main text, title and image links; empty and repeated texts dropped."""
+    return tx.extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def _html_clean_sql(col: str) -> str:
+    t = f"regexp_replace({col}, '(?s)<!--.*?-->', ' ', 'g')"
+    for tag in ["script", "style", "noscript", "nav", "aside", "header", "footer", "form"]:
+        t = f"regexp_replace({t}, '(?is)<{tag}\\b[^>]*>.*?</{tag}\\s*>', ' ', 'g')"
+    t = f"regexp_replace({t}, '<[^>]*>', ' ', 'g')"
+    for ent, ch in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&nbsp;", " "), ("&amp;", "&")]:
+        t = f"replace({t}, '{ent}', '{ch}')"
+    return f"trim(regexp_replace({t}, '\\s+', ' ', 'g'))"
+
+
+EXTRACT_PAGES_SQL = f"""WITH m AS (SELECT page_id, url, html,
+  regexp_extract(html, '(?is)<article\\b[^>]*>(.*?)(?:</article>|$)', 1) AS art,
+  regexp_extract(html, '(?is)<body\\b[^>]*>(.*?)(?:</body>|$)', 1) AS body FROM pages),
+c AS (SELECT page_id, url,
+  {_html_clean_sql("regexp_extract(html, '(?is)<title\\b[^>]*>(.*?)</title>', 1)")} AS title,
+  {_html_clean_sql("CASE WHEN art <> '' THEN art WHEN body <> '' THEN body ELSE html END")} AS text,
+  regexp_extract_all(html, '(?is)<img\\b[^>]*?\\bsrc\\s*=\\s*["'']([^"'']+)["'']', 1) AS images FROM m)
+SELECT page_id, url, title, text, images FROM (
+  SELECT *, row_number() OVER (PARTITION BY text ORDER BY page_id) AS rn FROM c WHERE text <> '') WHERE rn = 1"""

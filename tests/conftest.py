@@ -12,6 +12,7 @@ TABLES = [
     "search_requests",
     "vector_changes",
     "collection_specs",
+    "pages",
 ]
 
 

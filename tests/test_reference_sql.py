@@ -41,6 +41,7 @@ CASES = [
     (text, "bm25_search"),
     (text, "assemble_context"),
     (text, "attach_article_images"),
+    (text, "extract_pages"),
     (ivf, "ivf_assign_cells"),
     (ivf, "ivf_cell_stats"),
 ]

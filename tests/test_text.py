@@ -52,3 +52,18 @@ def test_bm25_brute_force(spark):
             want[(10, d)] = s
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_extract_pages(spark):
+    # made-up pages for the test
+    page = (
+        "<html><head><title>A &amp; B</title><script>var t='</p>'; track();</script><style>p{}</style></head>"
+        "<body><nav><a href='/x'>menu</a></nav><!-- ad --><article><h1>Head</h1><p>One &lt;two&gt;<br>"
+        "<img src='/i/a.png' alt=''> three</p><aside>side</aside></article><footer>foot</footer></body></html>"
+    )
+    no_article = "<html><body><p>Only body text</p><script>x()</script></body></html>"
+    rows = [(1, "u1", page), (2, "u2", page), (3, "u3", no_article), (4, "u4", "<html><body><script>x()</script></body></html>")]
+    out = {r.page_id: r for r in tx.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert set(out) == {1, 3}
+    assert out[1].title == "A & B" and out[1].text == "Head One <two> three" and out[1].images == ["/i/a.png"]
+    assert out[3].text == "Only body text"
