@@ -70,3 +70,15 @@ def test_import_checks_schema_first(spark):
     spec = CollectionSpec("t", dim=2)
     with pytest.raises(ValueError):
         coll.import_files(spark, folder, spec, f"irisvec_test.imp_{uuid.uuid4().hex[:8]}", new_work_dir(spark, "imp"))
+
+
+def test_batches_respect_the_byte_bound(spark):
+    df = spark.range(0, 3000, numPartitions=2).select(
+        "id", F.array_repeat(F.col("id").cast("float"), 512).alias("vector")
+    )
+    folder = new_work_dir(spark, "test_batches_bytes")
+    limit = 100 * 1024
+    out = write_in_batches(df, parquet_batch_writer(folder), max_rows=32768, max_bytes=limit).collect()
+    assert sum(r.rows for r in out) == 3000
+    assert all(0 < r.bytes <= limit for r in out), max(r.bytes for r in out)
+    assert spark.read.parquet(folder).count() == 3000
