@@ -84,3 +84,36 @@ def test_fewer_items_than_k(spark):
     queries = spark.createDataFrame([(9, [1.0, 1.0])], "query_id long, vector array<float>")
     got = knn(items, queries, k=10).orderBy("rank").collect()
     assert [r.id for r in got] == [1, 2]
+
+
+def test_grouped_top_k_brute_force_and_blocks(spark):
+    from irisvec.operators.grouped import grouped_knn
+
+    rng = np.random.default_rng(8)
+    n, d = 200, 6
+    X = rng.standard_normal((n, d)).astype(np.float32)
+    ids = np.arange(n, dtype=np.int64) * 3
+    groups = rng.integers(0, 12, n).astype(np.int64)
+    groups[:60] = 5  # one group holds a large share of the items
+    Q = rng.standard_normal((15, d)).astype(np.float32)
+    items = spark.createDataFrame(
+        pd.DataFrame({"id": ids, "vector": list(X), "g": groups}), "id long, vector array<float>, g long"
+    )
+    queries = spark.createDataFrame(
+        pd.DataFrame({"query_id": np.arange(15, dtype=np.int64), "vector": list(Q)}), "query_id long, vector array<float>"
+    )
+    want = []
+    Xd = X.astype(np.float64)
+    for j, q in enumerate(Q.astype(np.float64)):
+        s = np.round(Xd @ q / (np.linalg.norm(Xd, axis=1) * np.linalg.norm(q)), 6)
+        best = {}
+        for g in set(groups):
+            members = sorted(np.flatnonzero(groups == g), key=lambda i: (-s[i], ids[i]))[:2]
+            best[g] = members
+        order = sorted(best, key=lambda g: (-s[best[g][0]], g))[:4]
+        for gr, g in enumerate(order, 1):
+            for hr, i in enumerate(best[g], 1):
+                want.append((j, int(g), int(ids[i]), gr, hr))
+    for bound in (64 * 1024 * 1024, 200):  # the second splits the queries into blocks
+        got = grouped_knn(items, queries, group_column="g", groups=4, per_group=2, max_query_bytes=bound).collect()
+        assert sorted((r.query_id, r.g, r.id, r.group_rank, r.hit_rank) for r in got) == sorted(want)
