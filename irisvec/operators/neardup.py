@@ -10,10 +10,15 @@ pairs:
    triangle inequality on angles, for any pair within theta each item
    reaches the other's home cell, so each pair meets in the home cell of
    its smaller key and is emitted there only.
-3. A large cell (say, one holding a third of the items) is cut into
-   S x S blocks: homes are split S ways and members S ways, each row is
-   copied S times, so no task holds more than ~2 blocks of rows.
-4. Inside a block a matrix product scores home x member rows and only
+3. A cell holding many blocks of rows is split again the same way:
+   pivots sampled from its own homes (stored per cell and read by the
+   tasks that hold the cell) give each row a second-level home and
+   replicas within the cell, and a pair meets in the sub-cell of its
+   smaller key's homes.
+4. A remaining large (sub-)cell is cut into S x S blocks: homes are split
+   S ways and members S ways, each row is copied S times, so no task
+   holds more than ~2 blocks of rows.
+5. Inside a block a matrix product scores home x member rows and only
    pairs above the threshold leave the task.
 
 No step gathers an unbounded group, and the result is exact.
@@ -25,12 +30,12 @@ import math
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from irisvec.operators.ivf import _prepare, seed_centroids
-from irisvec.session import ensure_worker_imports
+from irisvec.session import ensure_worker_imports, new_work_dir
 
 PAIR_SCHEMA = T.StructType(
     [T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()), T.StructField("score", T.DoubleType())]
@@ -45,6 +50,17 @@ REPLICA_SCHEMA = T.StructType(
 )
 
 
+SPLIT_SCHEMA = T.StructType(
+    [
+        T.StructField("cell", T.IntegerType()),
+        T.StructField("cell2", T.IntegerType()),
+        T.StructField("home", T.BooleanType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("vector", T.ArrayType(T.FloatType())),
+    ]
+)
+
+
 def _replicate_kernel(bc, margin_angle: float):
     def kernel(batches):
         import numpy as np
@@ -83,6 +99,61 @@ def _replicate_kernel(bc, margin_angle: float):
     return kernel
 
 
+def _split_kernel(pivot_root: str, margin_angle: float):
+    """Within oversized cells: nearest second-level pivot (read per cell from storage) and replicas."""
+
+    def kernel(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        fs, base = pafs.FileSystem.from_uri(pivot_root)
+        cache = {}
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
+                continue
+            cells = rb.column(0).to_numpy(zero_copy_only=False)
+            homes = rb.column(1).to_numpy(zero_copy_only=False)
+            ids = rb.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+            vecs = rb.column(3)
+            out_c, out_c2, out_h, out_i = [], [], [], []
+            for c in np.unique(cells):
+                c = int(c)
+                if c not in cache:
+                    t = pq.read_table(f"{base}/cell={c}", filesystem=fs)
+                    order = np.argsort(t.column("pid").to_numpy())
+                    P = np.stack(t.column("vector").to_numpy(zero_copy_only=False)[order]).astype(np.float64)
+                    cache[c] = (t.column("pid").to_numpy()[order], P / np.linalg.norm(P, axis=1, keepdims=True))
+                pids, P = cache[c]
+                rows = np.flatnonzero(cells == c)
+                X = np.stack(vecs.take(pa.array(rows)).to_numpy(zero_copy_only=False)).astype(np.float64)
+                U = X / np.linalg.norm(X, axis=1, keepdims=True)
+                ang = np.arccos(np.clip(U @ P.T, -1.0, 1.0))
+                home2 = np.argmin(ang, axis=1)
+                reach = ang <= (ang[np.arange(len(rows)), home2] + margin_angle)[:, None]
+                ii, kk = np.nonzero(reach)
+                out_c.append(np.full(ii.size, c, dtype=np.int32))
+                out_c2.append(pids[kk].astype(np.int32))
+                out_h.append(homes[rows[ii]] & (kk == home2[ii]))
+                out_i.append(rows[ii])
+            take = pa.array(np.concatenate(out_i))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate(out_c), pa.int32()),
+                    pa.array(np.concatenate(out_c2), pa.int32()),
+                    pa.array(np.concatenate(out_h), pa.bool_()),
+                    pa.array(ids[np.concatenate(out_i)], pa.int64()),
+                    vecs.take(take),
+                ],
+                names=["cell", "cell2", "home", "id", "vector"],
+            )
+
+    return kernel
+
+
 def _pairs_in_block(threshold: float):
     def pairs(pdf):
         import numpy as np
@@ -115,10 +186,12 @@ def near_duplicates(
     block_rows: int = 2048,
     max_cells: int = 4096,
     seed: int = 23,
+    split_over: int | None = None,
 ) -> DataFrame:
     """(id_a, id_b, score) for every pair of distinct items with cosine >= ``threshold``, id_a < id_b."""
     spark = items.sparkSession
     ensure_worker_imports(spark)
+    split_over = split_over if split_over is not None else 16 * block_rows
     # Several passes read the items (count, pivots, replication); keep them instead of recomputing.
     base = items.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -133,18 +206,50 @@ def near_duplicates(
     replicas = base.mapInArrow(_replicate_kernel(bc, 2 * theta + 1e-6), REPLICA_SCHEMA).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    sizes = replicas.groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
-    splits = sizes.select("cell", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_s"))
-    # One row per cell: bounded by the number of pivots, so it is broadcast.
-    r = replicas.join(F.broadcast(splits), on="cell")
+    sizes = {r["cell"]: r["_n"] for r in replicas.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    # Cells holding many times a block are split again by pivots sampled from their own homes,
+    # with the same bound, so the quadratic work inside a cell stays per block.
+    big = sorted(c for c, m in sizes.items() if m > split_over)
+    if big:
+        pivot_root = new_work_dir(spark, "neardup_pivots")
+        stride = max(2, rows_per_cell)
+        sampled = replicas.where(
+            F.col("home") & F.col("cell").isin(big) & (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(stride)) == 0)
+        )
+        # Every big cell keeps at least one pivot (its smallest-hash home) so all its rows have a home.
+        fallback = (
+            replicas.where(F.col("home") & F.col("cell").isin(big))
+            .groupBy("cell")
+            .agg(F.min_by(F.struct("id", "vector"), F.xxhash64("id", F.lit(seed + 1))).alias("_p"))
+            .select("cell", "_p.id", "_p.vector")
+        )
+        pivots2 = sampled.select("cell", "id", "vector").unionByName(fallback).dropDuplicates(["cell", "id"])
+        w = Window.partitionBy("cell").orderBy("id")
+        pivots2.withColumn("pid", (F.row_number().over(w) - 1).cast("int")).write.partitionBy("cell").parquet(pivot_root)
+        salt = F.pmod(F.xxhash64("id"), F.lit(max(1, split_over // max(1, block_rows))))
+        split = (
+            replicas.where(F.col("cell").isin(big))
+            .repartition("cell", salt)
+            .mapInArrow(_split_kernel(pivot_root, 2 * theta + 1e-6), SPLIT_SCHEMA)
+        )
+        rest = replicas.where(~F.col("cell").isin(big)).withColumn("cell2", F.lit(0))
+        parts = rest.select("cell", "cell2", "home", "id", "vector").unionByName(split)
+    else:
+        parts = replicas.withColumn("cell2", F.lit(0)).select("cell", "cell2", "home", "id", "vector")
+    counts = parts.groupBy("cell", "cell2").agg(F.count(F.lit(1)).alias("_n"))
+    splits = counts.select(
+        "cell", "cell2", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_s")
+    )
+    # One row per (cell, sub-cell): bounded by the number of pivots, so it is broadcast.
+    r = parts.join(F.broadcast(splits), on=["cell", "cell2"])
     bucket = F.pmod(F.xxhash64("id"), F.col("_s")).cast("int")
     as_home = r.where("home").select(
-        "cell", bucket.alias("_hb"), F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_mb"),
+        "cell", "cell2", bucket.alias("_hb"), F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_mb"),
         F.lit("h").alias("_role"), "id", "vector",
     )
     as_member = r.select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_hb"), bucket.alias("_mb"),
+        "cell", "cell2", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_hb"), bucket.alias("_mb"),
         F.lit("m").alias("_role"), "id", "vector",
     )
     blocks = as_home.unionByName(as_member)
-    return blocks.groupBy("cell", "_hb", "_mb").applyInPandas(_pairs_in_block(threshold), PAIR_SCHEMA)
+    return blocks.groupBy("cell", "cell2", "_hb", "_mb").applyInPandas(_pairs_in_block(threshold), PAIR_SCHEMA)

@@ -7,8 +7,11 @@ import pytest
 from irisvec.operators.neardup import near_duplicates
 
 
-@pytest.mark.parametrize("rows_per_cell,block_rows", [(10_000, 10_000), (40, 16), (8, 5)])
-def test_exact(spark, rows_per_cell, block_rows):
+@pytest.mark.parametrize(
+    "rows_per_cell,block_rows,split_over",
+    [(10_000, 10_000, None), (40, 16, None), (8, 5, None), (40, 8, 20), (100, 6, 12)],
+)
+def test_exact(spark, rows_per_cell, block_rows, split_over):
     rng = np.random.default_rng(1)
     base = rng.standard_normal((60, 6))
     X = np.concatenate([base, base[:15] + 0.05 * rng.standard_normal((15, 6)), base[:5]])  # near and exact copies
@@ -20,7 +23,9 @@ def test_exact(spark, rows_per_cell, block_rows):
     U = Xf / np.linalg.norm(Xf, axis=1, keepdims=True)
     S = U @ U.T
     want = {(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in zip(*np.nonzero(np.triu(S >= 0.98, 1)))}
-    got = near_duplicates(items, 0.98, rows_per_cell=rows_per_cell, block_rows=block_rows).collect()
+    got = near_duplicates(
+        items, 0.98, rows_per_cell=rows_per_cell, block_rows=block_rows, split_over=split_over
+    ).collect()
     assert len(got) == len(want)
     assert {(r.id_a, r.id_b) for r in got} == want
     assert all(r.id_a < r.id_b and r.score >= 0.98 for r in got)
