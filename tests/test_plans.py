@@ -78,3 +78,9 @@ def test_log_summaries_aggregate_before_shuffle(spark, sf001):
     p = plan(ingest_log.latest_ingest_per_path(spark, sf001))
     first_exchange = p.index("Exchange")
     assert "HashAggregate" in p[:first_exchange]
+
+
+def test_near_duplicates_never_pair_everything(spark, sf001):
+    p = plan(search.near_duplicate_images(spark, sf001))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    assert "FlatMapGroupsInPandas" in p  # blocks are scored by matrix products inside groups
