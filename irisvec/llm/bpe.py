@@ -88,8 +88,9 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
 
     def start():
         def batch(texts: list[bytes]):
-            ids = [encode_text(t.decode("utf-8", "replace"), ranks.value) for t in texts]
-            return [len(i) for i in ids], [np.asarray(i, dtype="<u4").tobytes() for i in ids]
+            # packed one by one: a batch of ids as Python integers would take ten times the space
+            packed = [np.asarray(encode_text(t.decode("utf-8", "replace"), ranks.value), "<u4").tobytes() for t in texts]
+            return [len(p) // 4 for p in packed], packed
 
         return batch
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from irisvec.session import ensure_worker_imports, new_work_dir
 
+# Rows whose texts and results a worker holds as Python objects at a time.
+ROWS_AT_ONCE = 1000
+
 ARROW_TYPES = {
     "boolean": pa.bool_(),
     "int": pa.int32(),
@@ -52,7 +57,7 @@ def add_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_columns = start()
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             made = batch_columns(text_bytes(batch.column(batch.num_columns - 1)))
             arrays = [pa.array(values, type=kind) for values, kind in zip(made, types.values(), strict=True)]
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + arrays, names=[f.name for f in schema.fields])
@@ -71,3 +76,47 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WordHashes(dict):
+    """64-bit hash of each word, kept while the table is small."""
+
+    MOST = 200_000
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.MOST:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+# Odd multipliers, one for each place in a window of words.
+PLACES = np.array([xxhash.xxh3_64_intdigest(b"place", seed=i) | 1 for i in range(64)], np.uint64)
+
+
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hash of every ``width`` consecutive words; shorter texts have none."""
+    n = len(words) - width + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    total = np.zeros(n, np.uint64)
+    for i in range(width):
+        total += words[i : i + n] * PLACES[i]
+    total ^= total >> np.uint64(32)
+    total *= np.uint64(0x9E3779B97F4A7C15)
+    total ^= total >> np.uint64(29)
+    return total
+
+
+def bounded_sample(rows: DataFrame, stratum: str, most: int, key: str = "doc_id") -> DataFrame:
+    """At most about ``most`` rows of each value of ``stratum``, chosen by a hash of the key.
+
+    Only for fitting models: the choice depends on keys alone, so it is
+    stable, and a stratum with fewer rows is taken whole.
+    """
+    sizes = rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("__rows"))
+    place = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000))
+    return rows.join(sizes, stratum).where(place < F.lit(1_000_000.0 * most) / F.col("__rows")).drop("__rows")
