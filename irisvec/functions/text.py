@@ -1,12 +1,20 @@
-"""Text expressions: wiki-markup cleaning, words and tokens, all as native regex functions."""
+"""Text expressions: wiki-markup cleaning, words and tokens.
+
+All are built-in regex functions, except that nested templates are taken
+out by a scan in Arrow batches: no regular expression counts braces.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+import pandas as pd
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Nested {{templates}} are removed innermost first; this many passes clears nesting this deep.
-TEMPLATE_PASSES = 8
+from irisvec.session import ensure_worker_imports
+
+TEMPLATE_MARK = re.compile(r"\{\{|\}\}")
 
 # HTML entities decoded in cleaned text (&nbsp; becomes a plain space); &amp; last, so it is decoded once.
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
@@ -22,6 +30,36 @@ def is_redirect(text) -> Column:
     return F.upper(_c(text)).startswith("#REDIRECT")
 
 
+def cut_templates(text: str) -> str:
+    """``text`` without its {{templates}}, however long or deeply nested; unpaired braces stay."""
+    opened: list[int] = []
+    closed: list[tuple[int, int]] = []
+    for mark in TEMPLATE_MARK.finditer(text):
+        if mark[0] == "{{":
+            opened.append(mark.start())
+        elif opened:
+            start = opened.pop()
+            while closed and closed[-1][0] > start:  # inside this one
+                closed.pop()
+            closed.append((start, mark.end()))
+    kept, at = [], 0
+    for start, end in closed:
+        kept.append(text[at:start])
+        at = end
+    return "".join(kept) + text[at:]
+
+
+def without_templates(text) -> Column:
+    """``cut_templates`` over a column; null stays null."""
+    ensure_worker_imports(SparkSession.active())
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series) -> pd.Series:
+        return texts.map(cut_templates, na_action="ignore")
+
+    return cut(_c(text))
+
+
 def clean_wikitext(text) -> Column:
     """Wiki markup to plain text.
 
@@ -34,10 +72,9 @@ def clean_wikitext(text) -> Column:
     t = F.regexp_replace(t, r"(?s)<!--.*?-->", "")
     t = F.regexp_replace(t, r"(?is)<ref(\s[^>]*)?/>", "")
     t = F.regexp_replace(t, r"(?is)<ref(\s[^>]*)?>.*?</ref>", "")
-    for _ in range(TEMPLATE_PASSES):
-        t = F.regexp_replace(t, r"\{\{(?:[^{}]|\{(?!\{)|\}(?!\}))*\}\}", "")
+    t = without_templates(t)
     t = F.regexp_replace(t, r"(?s)\{\|.*?\|\}", "")
-    t = F.regexp_replace(t, r"(?i)\[\[\s*(?:File|Category):(?:[^\[\]]|\[\[[^\[\]]*\]\])*\]\]", "")
+    t = F.regexp_replace(t, r"(?i)\[\[\s*(?:File|Category):(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*+\]\]", "")
     t = F.regexp_replace(t, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1")
     t = F.regexp_replace(t, r"\[\[([^\[\]|]*)\]\]", "$1")
     t = F.regexp_replace(t, r"'{2,}", "")

@@ -13,6 +13,7 @@ from typing import Optional
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from irisvec.functions.vectors import bad_element, sq_norm
 
@@ -99,10 +100,15 @@ def with_reject_reason(rows: DataFrame, spec: CollectionSpec, check_encoder: boo
     """
     key, vec, text = spec.key_column, spec.vector_column, spec.text_column
     distinct = rows.dropDuplicates()
-    # Distinct rows per key, counted by a 96-bit row fingerprint (two independent hashes): this
+    # Distinct rows per key, counted by a 96-bit row fingerprint (two independent hashes). Hashes
+    # skip nulls, so where nulls stand and how long arrays are is hashed as well. This
     # branch shuffles (key, fingerprint) pairs only, never the vectors, and partial aggregation
     # keeps a hot key from landing whole in one task.
     cols = [F.col(c) for c in rows.columns]
+    cols += [F.col(c).isNull() for c in rows.columns]
+    for f in rows.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            cols += [F.size(f.name), F.transform(f.name, lambda x: x.isNull())]
     key_counts = (
         rows.groupBy(key)
         .agg(F.count_distinct(F.xxhash64(*cols), F.hash(*cols)).alias("_key_rows"))

@@ -209,13 +209,16 @@ def clip_text_batch(tokenizer_path: str) -> Callable:
 
 
 def _conf(name: str) -> Optional[str]:
+    """The file a setting names, or None when it is not set; a file that is missing is an error."""
     import os
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
     value = spark.conf.get(name, None) if spark is not None else None
-    return value if value and os.path.exists(value) else None
+    if value and not os.path.exists(value):
+        raise FileNotFoundError(f"{name} names {value}, which does not exist")
+    return value or None
 
 
 def default_image_encoder():

@@ -79,6 +79,7 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), o
                     S /= xn[:, None] * qn[None, qi]
                 else:
                     S = -(xsq[:, None] + qsq[None, qi] - 2.0 * S)
+                S[~np.isfinite(S)] = -np.inf  # a zero vector must not set the threshold
                 kk = np.minimum(ks[qi], n)
                 kmax = int(kk.max())
                 if kmax <= 0:

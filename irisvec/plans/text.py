@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from irisvec.functions.text import TEMPLATE_PASSES
 from irisvec.operators import bm25 as bm
 from irisvec.operators import text as tx
 from irisvec.operators.requests import distinct_requests, normalized_mode
@@ -18,6 +17,8 @@ from irisvec.sources.tables import read_table
 CHUNK_WORDS = 200
 CHUNK_OVERLAP = 50
 CONTEXT_BUDGET_WORDS = 1000
+# The reference SQL has no loop, so it clears templates nested this deep; the job itself has no limit.
+SQL_TEMPLATE_DEPTH = 8
 
 
 def latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def _clean_sql(col: str) -> str:
     t = f"regexp_replace({col}, '<!--(?s:.*?)-->', '', 'g')"
     t = f"regexp_replace({t}, '(?i)<ref(\\s[^>]*)?/>', '', 'g')"
     t = f"regexp_replace({t}, '(?is)<ref(\\s[^>]*)?>.*?</ref>', '', 'g')"
-    for _ in range(TEMPLATE_PASSES):
+    for _ in range(SQL_TEMPLATE_DEPTH):
         t = f"regexp_replace({t}, '\\{{\\{{[^{{}}]*\\}}\\}}', '', 'g')"
     t = f"regexp_replace({t}, '(?s)\\{{\\|.*?\\|\\}}', '', 'g')"
     t = f"regexp_replace({t}, '(?i)\\[\\[\\s*(?:File|Category):(?:[^\\[\\]]|\\[\\[[^\\[\\]]*\\]\\])*\\]\\]', '', 'g')"

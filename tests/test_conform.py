@@ -51,3 +51,18 @@ def test_reasons(spark):
         (13, "wrong_encoder"),
     ]
     assert sorted(r.id for r in accepted_rows(df, spec).collect()) == [2, 11]
+
+
+def test_rows_that_differ_only_in_where_nulls_stand_share_a_key(spark):
+    spec = CollectionSpec("t", dim=3, max_text_bytes=10, encoder=ENC)
+    schema = "id long, path string, vector array<float>, encoder string, category string, attrs string"
+    rows = [
+        (1, "a", [1.0, 0.0, 0.0], ENC, "x", None),
+        (1, "a", [1.0, 0.0, 0.0], ENC, None, "x"),
+        (2, "a", None, ENC, "x", "y"),
+        (2, "a", [], ENC, "x", "y"),
+        (3, "a", [1.0, 0.0, 0.0], ENC, "x", None),
+        (3, "a", [1.0, 0.0, 0.0], ENC, "x", None),
+    ]
+    reasons = conform_collection(spark.createDataFrame(rows, schema), spec).collect()
+    assert sorted((r.id, r.reason) for r in reasons) == [(1, "duplicate_key")] * 2 + [(2, "duplicate_key")] * 2 + [(3, "ok")]

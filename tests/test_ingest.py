@@ -5,6 +5,7 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from irisvec.operators import images as im
 from irisvec.operators.collection import CollectionSpec
@@ -113,10 +114,40 @@ def test_incremental(spark, listing):
     files = scan_listing(listing, PREFIX)
     kw = dict(run_ts=T0, log=log, collection=f"irisvec_test.inc_{tag}")
     first = ingest.run_incremental(spark, files, spec, work_dir=new_work_dir(spark, "i1"), **kw)
-    assert first.count() == 3
+    assert first.count() == 4  # every file that decodes, the one with a long path included
     again = ingest.run_incremental(spark, files, spec, work_dir=new_work_dir(spark, "i2"), **kw)
     assert again.count() == 0
-    assert spark.table(log).count() == 3
+    assert spark.table(log).count() == 4
+
+
+def test_incremental_retry_after_a_stop_before_the_log(spark, listing, monkeypatch):
+    spec = CollectionSpec("test_images", dim=512, index_type="FLAT")
+    tag = uuid.uuid4().hex[:8]
+    log, collection = ingest.log_table(spark, f"irisvec_test.stoplog_{tag}"), f"irisvec_test.stop_{tag}"
+    files = scan_listing(listing, PREFIX)
+    kw = dict(run_ts=T0, log=log, collection=collection)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(ingest, "append_log", stop)
+        ingest.run_incremental(spark, files, spec, work_dir=new_work_dir(spark, "s1"), **kw)
+    assert spark.table(collection).count() == 4 and spark.table(log).count() == 0
+    assert ingest.run_incremental(spark, files, spec, work_dir=new_work_dir(spark, "s2"), **kw).count() == 4
+    assert spark.table(collection).count() == 4 and spark.table(log).count() == 4
+
+
+def test_refresh_survives_only_bad_files(spark, listing):
+    spec = CollectionSpec("test_images", dim=512, index_type="IVF_FLAT")
+    tag = uuid.uuid4().hex[:8]
+    junk = scan_listing(listing, PREFIX).withColumn("content", F.lit(b"no image").cast("binary"))
+    result = ingest.run_full_refresh(
+        spark, junk, spec, run_ts=T0, collection=f"irisvec_test.bad_{tag}",
+        log=ingest.log_table(spark, f"irisvec_test.badlog_{tag}"), work_dir=new_work_dir(spark, "bad"),
+    )
+    report = result.report.first()
+    assert result.collection.count() == 0 and report.scanned == report.rejected == 7
 
 
 class _BrokenModel:

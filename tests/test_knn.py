@@ -117,3 +117,10 @@ def test_grouped_top_k_brute_force_and_blocks(spark):
     for bound in (64 * 1024 * 1024, 200):  # the second splits the queries into blocks
         got = grouped_knn(items, queries, group_column="g", groups=4, per_group=2, max_query_bytes=bound).collect()
         assert sorted((r.query_id, r.g, r.id, r.group_rank, r.hit_rank) for r in got) == sorted(want)
+
+
+def test_a_zero_vector_hides_no_hits(spark):
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [0.5, 0.5])], "id long, vector array<float>")
+    queries = spark.createDataFrame([(7, [1.0, 0.1])], "qid long, qv array<float>")
+    hits = knn(items, queries, k=10, query_key="qid", query_vector="qv").collect()
+    assert sorted(h.id for h in hits) == [1, 3]
