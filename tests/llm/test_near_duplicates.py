@@ -72,19 +72,40 @@ def test_empty_table_and_rows_without_id(spark):
     assert got == [(7, 7, True), (7, 7, True), (None, 7, False), (None, None, True)]
 
 
-@pytest.mark.parametrize("share", [0.75, 0.9])
-def test_odd_sketch_estimates_similarity(spark, share):
+@pytest.mark.parametrize("size", [200, 1500, 9000])
+def test_odd_sketches_estimate_similarity(spark, size):
     rng = np.random.default_rng(1)
     rows = []
-    for _ in range(200):
-        items = rng.integers(0, 2**63, 2000, np.uint64)
-        both = int(2 * share / (1 + share) * 1000)
-        a, b = items[:1000], np.concatenate([items[:both], items[1000 : 2000 - both]])
-        rows.append(tuple(nd.odd_sketch(nd.minhash(x)).tolist() for x in (a, b)))
-    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>")
-    got = np.array([r[0] for r in pairs.select(nd.estimated_similarity(pairs.a, pairs.b)).collect()])
-    assert abs(got.mean() - share) < 0.02
-    assert got.min() > share - nd.MARGIN
+    for _ in range(150):
+        items = rng.integers(0, 2**64, 2 * size, np.uint64)
+        both = int(1.5 / 1.75 * size)  # similarity 0.75
+        a, b = np.sort(items[:size]), np.sort(np.concatenate([items[:both], items[size : 2 * size - both]]))
+        sketches = [(len(s), *nd.odd_sketches(s)) for s in (a, b)]
+        rows.append(tuple(v.tolist() if isinstance(v, np.ndarray) else v for s in sketches for v in s))
+    columns = ", ".join(f"{x}_{c} {k}" for x in "ab" for c, k in (("size", "int"), ("halved", "int"), ("odd", "array<long>"), ("odd_half", "array<long>")))
+    pairs = spark.createDataFrame(rows, columns)
+    got = pairs.select(nd.estimated_similarity("a", "b"), nd.may_be_similar("a", "b")).collect()
+    assert abs(np.mean([r[0] for r in got]) - 0.75) < 0.01
+    assert all(r[1] for r in got)
+
+
+def test_open_pairs_are_found_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_MEMBERS", 4)
+    rng = np.random.default_rng(7)
+    rows, want = [], set()
+    for bucket in range(30):
+        items = rng.integers(0, 2**64, 4000, np.uint64)
+        for i in range(10):  # members 0 and 1 of each bucket are similar, the others are not
+            size = 1010 if i else 1030  # on both sides of where sets are halved
+            part = np.concatenate([items[:900], items[900 + 130 * (i > 0) :][: size - 900]]) if i < 2 else rng.integers(0, 2**64, size, np.uint64)
+            halved, odd, half = nd.odd_sketches(np.sort(part))
+            rows.append((bucket, 10 * bucket + i, 10 * bucket + i, size, halved, odd.tolist(), half.tolist()))
+        want.add((10 * bucket + 1, 10 * bucket))
+    schema = "bucket long, node long, group long, size int, halved int, odd array<long>, odd_half array<long>"
+    members = spark.createDataFrame(rows, schema)
+    assert {tuple(r) for r in nd.open_pairs(members).collect()} == want
+    one_group = members.withColumn("group", members.bucket)
+    assert nd.open_pairs(one_group).collect() == []
 
 
 def test_components_of_a_long_chain(spark):
