@@ -112,12 +112,16 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return total
 
 
-def bounded_sample(rows: DataFrame, stratum: str, most: int, key: str = "doc_id") -> DataFrame:
-    """At most about ``most`` rows of each value of ``stratum``, chosen by a hash of the key.
+def bounded_sample(docs: DataFrame, labels: DataFrame, stratum: str, most: int) -> DataFrame:
+    """doc_id, text and label of at most about ``most`` documents for each value of ``stratum`` in ``labels``.
 
-    Only for fitting models: the choice depends on keys alone, so it is
-    stable, and a stratum with fewer rows is taken whole.
+    Only for fitting models. A hash of the doc_id chooses, so the sample is
+    stable, and a stratum with fewer rows is taken whole. The choice is
+    made among the labels; their bounded number of ids is then sent to the
+    scan of ``docs``, whose texts are never shuffled.
     """
-    sizes = rows.groupBy(stratum).agg(F.count(F.lit(1)).alias("__rows"))
-    place = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1_000_000))
-    return rows.join(sizes, stratum).where(place < F.lit(1_000_000.0 * most) / F.col("__rows")).drop("__rows")
+    labels = labels.select("doc_id", stratum).where(F.col(stratum).isNotNull())
+    sizes = labels.groupBy(stratum).agg(F.count(F.lit(1)).alias("__rows"))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")), F.lit(1_000_000))
+    chosen = labels.join(sizes, stratum).where(place < F.lit(1_000_000.0 * most) / F.col("__rows")).drop("__rows")
+    return docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")

@@ -56,8 +56,7 @@ def fit_languages(docs: DataFrame, rows: int = TRAIN_ROWS, table_size: int = TAB
     Fits on at most about ``rows`` documents of each language, and keeps
     the ``table_size`` most frequent words and n-grams of each.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    sample = bounded_sample(labelled, "lang", rows).select("lang", "text")
+    sample = bounded_sample(docs, docs, "lang", rows).select("lang", "text")
     counts = (
         sample.mapInPandas(_counted, "lang string, size int, item string, n long")
         .groupBy("lang", "size", "item")

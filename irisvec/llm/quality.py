@@ -80,14 +80,13 @@ def features(text: bytes, hashes: np.ndarray) -> np.ndarray:
     return (np.concatenate([f + np.uint64(i) for i, f in enumerate(found)]) & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
-def fit_quality(labelled: DataFrame, rows: int = TRAIN_ROWS) -> QualityModel | None:
-    """Fit on at most about ``rows`` documents of each class (doc_id, text, quality 0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> QualityModel | None:
+    """Fit on at most about ``rows`` documents of each class, labelled by doc_id and quality (0 or 1).
 
     Three quarters of them set the weights, the rest the calibration.
     Without documents of both classes there is no model.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1) & F.col("text").isNotNull())
-    sample = bounded_sample(usable.select("doc_id", "text", "quality"), "quality", rows)
+    sample = bounded_sample(docs, labels.where(F.col("quality").isin(0, 1)), "quality", rows)
 
     def start():
         words = WordHashes()
@@ -156,7 +155,6 @@ def judge_quality(docs: DataFrame, model: QualityModel | None, keep_from: float
 def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every text of ``documents`` with a classifier fitted on the rows of ``labels``."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labelled = docs.join(read_table(spark, tables_dir, "labels").select("doc_id", "quality"), "doc_id")
-    return judge_quality(docs, fit_quality(labelled)).select(
+    return judge_quality(docs, fit_quality(docs, read_table(spark, tables_dir, "labels"))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"
     )

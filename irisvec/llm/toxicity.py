@@ -168,15 +168,15 @@ def learn_beginnings(counts: pd.DataFrame, all_toxic: int, all_clean: int) -> di
     return learned
 
 
-def fit_grammar(labelled: DataFrame, rows: int = TRAIN_ROWS) -> Grammar:
-    """Learn insult beginnings and clause weights from rows of doc_id, text and toxic (0 or 1).
+def fit_grammar(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Grammar:
+    """Learn insult beginnings and clause weights from texts and their labels (doc_id, toxic 0 or 1).
 
     Fits on at most about ``rows`` documents of each class; without
     documents of both classes the grammar keeps its own lists and weights.
     """
     known = {f"{w} ": INSULT_WEIGHT for w in INSULTS}
-    usable = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    sample = staged(bounded_sample(usable.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")), "toxic", rows), "toxicity-sample")
+    labels = labels.where(F.col("toxic").isin(0, 1)).withColumn("toxic", F.col("toxic").cast("int"))
+    sample = staged(bounded_sample(docs, labels, "toxic", rows), "toxicity-sample")
     sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return Grammar(known)
@@ -225,8 +225,7 @@ def add_clause_totals(docs: DataFrame, grammar: Grammar, names: tuple[str, str]
 
 def learn_from(docs: DataFrame, labels: DataFrame) -> Grammar:
     """Fit the grammar on the labelled documents outside the held-out fold."""
-    known = labels.where(fold("doc_id", 5) != 0).select("doc_id", "toxic")
-    return fit_grammar(docs.select("doc_id", "text").join(known, "doc_id"))
+    return fit_grammar(docs, labels.where(fold("doc_id", 5) != 0))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
