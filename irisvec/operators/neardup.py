@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from irisvec.operators.ivf import _prepare, seed_centroids
 from irisvec.session import ensure_worker_imports, new_work_dir
+from irisvec.sources.storage import open_storage
 
 PAIR_SCHEMA = T.StructType(
     [T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()), T.StructField("score", T.DoubleType())]
@@ -106,10 +107,9 @@ def _split_kernel(pivot_root: str, margin_angle: float):
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        fs, base = pafs.FileSystem.from_uri(pivot_root)
+        fs, base = open_storage(pivot_root)
         cache = {}
         for rb in batches:
             n = rb.num_rows

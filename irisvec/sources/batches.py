@@ -17,6 +17,8 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from irisvec.sources.storage import open_storage
+
 # A store's request limits: rows per insert and bytes per request.
 MAX_BATCH_ROWS = 32768
 MAX_BATCH_BYTES = 64 * 1024 * 1024
@@ -28,10 +30,9 @@ def parquet_batch_writer(folder: str) -> Callable:
     """A writer storing each batch as ``part-<partition>-<batch>.parquet`` under ``folder``."""
 
     def write(table, partition: int, number: int) -> int:
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
-        fs, base = pafs.FileSystem.from_uri(folder)
+        fs, base = open_storage(folder)
         fs.create_dir(base, recursive=True)
         pq.write_table(table, f"{base}/part-{partition:05d}-{number:05d}.parquet", filesystem=fs)
         return table.num_rows
