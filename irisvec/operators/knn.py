@@ -67,6 +67,7 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), o
         qn = np.sqrt(qsq)
         schema = out_schema
         first_carry = 3 if code_mode is not None else 2
+        reached = np.full(len(qkeys), -np.inf)  # best k-th score of any batch of this task so far
 
         def block(X, ids, qidx, rows, rb):
             n = X.shape[0]
@@ -87,6 +88,8 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), o
                 top = -np.partition(-S, kmax - 1, axis=0)[:kmax] if kmax < n else S
                 top = -np.sort(-top, axis=0)
                 thr = top[np.maximum(kk - 1, 0), np.arange(len(qi))]
+                reached[qi] = np.where((kk > 0) & (kk == ks[qi]), np.maximum(reached[qi], thr), reached[qi])
+                thr = np.maximum(thr, reached[qi])
                 thr = np.where(kk > 0, thr - margin(thr), np.inf)
                 ii, jj = np.nonzero((S >= thr[None, :]) & np.isfinite(S))
                 if ii.size == 0:

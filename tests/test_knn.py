@@ -124,3 +124,16 @@ def test_a_zero_vector_hides_no_hits(spark):
     queries = spark.createDataFrame([(7, [1.0, 0.1])], "qid long, qv array<float>")
     hits = knn(items, queries, k=10, query_key="qid", query_vector="qv").collect()
     assert sorted(h.id for h in hits) == [1, 3]
+
+
+@pytest.mark.parametrize("metric", ["cosine", "l2"])
+def test_top_k_over_many_small_batches(spark, metric):
+    X, ids, _, Q, _, _, items, queries = _frames(spark, seed=8)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "9")
+    try:
+        got = knn(items.coalesce(1), queries, k=7, metric=metric).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r.query_id, r.id, r["rank"]) for r in got) == _brute(X, ids, Q, 7, metric)
