@@ -32,6 +32,9 @@ CONTEXT = re.compile(
     r"""["']?(?:\s{0,8}(?:=>|:=|[:=])\s{0,8}|\s{1,8}is\s{1,8})(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"'<>,;]{6,128}))""",
     re.IGNORECASE | re.ASCII,
 )
+# What may follow the characters of ASSIGN in the same value: up to the closing quote, or else up to a break.
+REST = {'"': re.compile(r'[^"\n]*(?=")'), "'": re.compile(r"[^'\n]*(?=')")}
+REST_UNBROKEN = re.compile(r"""[^\s"'<>,;]*""", re.ASCII)
 # Every match of the two credential patterns contains one of these, in some case.
 CONTEXT_STEMS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "bearer", "auth")
 
@@ -58,6 +61,7 @@ class Span(NamedTuple):
     order: int
     end: int
     value_start: int
+    value_end: int
 
     def __str__(self) -> str:
         return f"{KINDS[self.order]}:{self.start}:{self.end}"
@@ -103,27 +107,38 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     return best[-1]
 
 
+def _value_end(text: str, start: int, end: int) -> int:
+    """Where the value ends whose first characters are ``text[start:end]``."""
+    quoted = REST.get(text[start - 1])
+    rest = quoted and quoted.match(text, end) or REST_UNBROKEN.match(text, end)
+    return rest.end()
+
+
 def find_secrets(text: str, words: dict[str, int], min_cost: float = MIN_COST) -> list[Span]:
     """Spans of one text in order of start, then kind."""
-    spans = [Span(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
+    spans = [Span(m.start(), 2, m.end(), m.start(), m.end()) for m in HEX.finditer(text)]
     if "AKIA" in text:
-        spans += [Span(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
+        spans += [Span(m.start(), 1, m.end(), m.start(), m.end()) for m in ACCESS.finditer(text)]
     low = text.lower()
     if any(stem in low for stem in CONTEXT_STEMS):
-        found = [Span(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+        found = [
+            Span(m.start(), 0, m.end(), m.start(2), _value_end(text, *m.span(2)))
+            for m in ASSIGN.finditer(text)
+            if m.end(2) - m.start(2) >= 6
+        ]
         spans += found
-        known = {s.value_start for s in found}
+        known = {s.value_start: s.end for s in found}
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if start not in known and guess_cost(text[start:end], words) >= min_cost:
-                spans.append(Span(start, 3, end, start))
+            if known.get(start, 0) < end and guess_cost(text[start:end], words) >= min_cost:
+                spans.append(Span(start, 3, end, start, end))
     return sorted(spans)
 
 
 def redact_text(text: str, spans: list[Span], mark: str = "[REDACTED]") -> str:
     """The text with every secret value replaced; the names before the values stay."""
     parts, at = [], 0
-    for start, end in sorted((s.value_start, s.end) for s in spans):
+    for start, end in sorted((s.value_start, s.value_end) for s in spans):
         if start >= at:
             parts += [text[at:start], mark]
         at = max(at, end)
