@@ -29,7 +29,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Names of credentials, then a separator, then a quoted or an unbroken value.
 CONTEXT = re.compile(
     r"""(?<![A-Za-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|bearer|auth)"""
-    r"""["']?(?:\s{0,8}(?:=>|:=|[:=])\s{0,8}|\s{1,8}is\s{1,8})(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"'<>,;]{6,128}))""",
+    r"""["']?(?:\s{0,8}(?:=>|:=|[:=])\s{0,8}|\s{1,8}is\s{1,8})(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>,;]{6,}))""",
     re.IGNORECASE | re.ASCII,
 )
 # What may follow the characters of ASSIGN in the same value: up to the closing quote, or else up to a break.
