@@ -14,17 +14,21 @@ is enough to compare what stands around anchors:
    out by range of their first bytes (Spark samples the splitters), sorted
    within each bucket by multikey quicksort, and compared with their
    neighbours. The text before the anchor is sorted the same way. A
-   window is repeated when another one agrees with it on both sides.
+   window is repeated when another one agrees with it on both sides;
+3. an anchor may stand in more different runs than one sort should hold,
+   as at the edges of a passage that very many texts share. The windows of
+   those runs are hashed one by one and counted, so that no task needs all
+   runs of an anchor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from irisvec.llm.common import add_text_columns, staged
@@ -34,8 +38,12 @@ LENGTH = 200
 ANCHOR = 32
 GRAMS = LENGTH - ANCHOR + 1
 # Suffixes sorted at once; a bucket is taken in parts of about this size, never within one anchor.
+# The windows of anchors with more suffixes are counted instead.
 SORTED_AT_ONCE = 50_000
 
+# Runs whose windows are hashed at once.
+HASHED_AT_ONCE = 1000
+
 _FACTORS = [np.uint64(xxhash.xxh3_64_intdigest(b"gram", seed=i) | 1) for i in range(12)]
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -195,6 +203,29 @@ def _compare_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield compared(waiting)
 
 
+def _hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of each run: where it starts, its anchor and the hash of its bytes."""
+    for batch in (b.slice(at, HASHED_AT_ONCE) for b in batches for at in range(0, b.num_rows, HASHED_AT_ONCE)):
+        windows, first = (batch.column(c).to_numpy().astype(np.int64) for c in ("windows", "first"))
+        row = np.repeat(np.arange(len(windows)), windows)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+        pieces = zip(batch.column("piece").to_pylist(), windows.tolist())
+        hashes = (xxhash.xxh3_64_intdigest(piece[at : at + LENGTH]) for piece, n in pieces for at in range(n))
+        kept = [batch.column(c).take(pa.array(row)) for c in ("doc", "part", "anchor")]
+        made = [pa.array(first[row] + place, pa.int32()), pa.array(np.fromiter(hashes, np.uint64, len(row)).view(np.int64))]
+        yield pa.RecordBatch.from_arrays(kept + made, names=["doc", "part", "anchor", "start", "window"])
+
+
+def counted_windows(runs: DataFrame) -> DataFrame:
+    """Spans (doc, part, start, end) of the windows that more than one of ``runs`` has, by counting their hashes."""
+    hashed = lambda rows: rows.mapInArrow(_hash_windows, "doc long, part long, anchor long, start int, window long")
+    same = ["anchor", "window"]
+    again = staged(hashed(runs).groupBy(same).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(same), "repeated-windows")
+    # runs that occur several times are repeated as a whole and marked already
+    found = hashed(runs.where("times = 1")).join(again, same)
+    return found.select("doc", "part", "start", (F.col("start") + LENGTH).alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Texts (doc, part, text) that hold repeated strings, with the byte spans these cover.
 
@@ -215,23 +246,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     whole = runs.join(contents.where("times > 1").select("anchor", "content"), ["anchor", "content"])
     whole = whole.select("doc", "part", F.col("first").alias("start"), end)
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("times").alias("least")).where("n > 1 AND least = 1")
-    wanted = contents.join(several.select("anchor"), "anchor").select("one.*", "anchor", "times")
+    several = several.select("anchor", (F.col("n") > SORTED_AT_ONCE).alias("crowded"))
+    wanted = contents.join(several, "anchor").select("one.*", "anchor", "times", "crowded")
 
     own = found.where(F.size("own") > 0).select(
         "doc", "part", F.explode(F.sequence(F.lit(0), F.size("own") - 2, F.lit(2))).alias("k"), "own"
     ).select("doc", "part", F.col("own")[F.col("k")].alias("start"), F.col("own")[F.col("k") + 1].alias("end"))
     key = ["doc", "part"]
     spans = whole.union(own).groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    pieces = wanted.groupBy(key).agg(F.collect_list(F.struct("first", "windows", "lead", "anchor", "times")).alias("pieces"))
+    pieces = wanted.groupBy(key).agg(F.collect_list(F.struct("first", "windows", "lead", "anchor", "times", "crowded")).alias("pieces"))
     # repeated rows are one text here
     touched = staged(keyed.join(spans.join(pieces, key, "full"), key).dropDuplicates(key), "touched-texts")
 
     data = F.col("text").cast("binary")
-    cut = F.transform("pieces", lambda p: F.struct(p.alias("p"), F.substring(data, p["first"] + 1, p["windows"] + (LENGTH - 1)).alias("piece")))
-    suffixes = touched.where("pieces IS NOT NULL").select(*key, F.explode(cut).alias("c")).select(*key, "c.p.*", "c.piece")
-    suffixes = suffixes.withColumn("head", F.substring("piece", F.col("lead") + 1, F.lit(ANCHOR)))
+
+    def cut(chosen: Callable[[Column], Column]) -> DataFrame:
+        """The chosen runs with their bytes."""
+        piece = lambda p: F.struct(p.alias("p"), F.substring(data, p["first"] + 1, p["windows"] + (LENGTH - 1)).alias("piece"))
+        pieces = F.transform(F.filter("pieces", chosen), piece)
+        return touched.where(F.exists("pieces", chosen)).select(*key, F.explode(pieces).alias("c")).select(*key, "c.p.*", "c.piece")
+
+    suffixes = cut(lambda p: ~p["crowded"]).withColumn("head", F.substring("piece", F.col("lead") + 1, F.lit(ANCHOR)))
     buckets = suffixes.repartitionByRange("head").sortWithinPartitions("head", "anchor").drop("head")
     partly = buckets.mapInArrow(_compare_suffixes, "doc long, part long, start int, end int")
+    partly = partly.union(counted_windows(cut(lambda p: p["crowded"])))
     partly = partly.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("more"))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return touched.join(partly, key, "left").select(

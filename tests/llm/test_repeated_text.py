@@ -47,6 +47,23 @@ def test_equals_brute_force(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_no_sort_holds_all_surroundings_of_a_common_passage(spark, monkeypatch):
+    most, compare = 8, rt._compare_suffixes
+
+    def checked(batches):
+        batches = list(batches)
+        runs = Counter(anchor for b in batches for anchor in b.column("anchor").to_pylist())
+        assert max(runs.values(), default=0) <= most
+        return compare(iter(batches))
+
+    monkeypatch.setattr(rt, "SORTED_AT_ONCE", most)
+    monkeypatch.setattr(rt, "_compare_suffixes", checked)
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in rt.remove_repeated_text(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == brute_force([(t or "").encode() for t in texts])
+
+
 def test_repeated_rows_and_missing_ids(spark):
     long = " ".join(map(str, range(200)))
     rows = [(1, long), (1, long), (1, "other"), (None, long + "!"), (None, None)]
