@@ -1,13 +1,15 @@
 """Find known licence texts and notices by the digest of their canonical form.
 
 A document is looked up whole, by paragraph and by line. Each piece is
-brought to a canonical form, in which case, punctuation, copyright lines
+brought to a canonical form, in which case, punctuation, copyright notices
 and equivalent spellings no longer differ, and its digest is joined with
 those of the known texts. Everything runs as built-in Spark functions.
 """
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,18 @@ SPELLINGS = [
     ("version 2 0", "version 2"),
     ("version 3 0", "version 3"),
     ("all rights reserved", ""),
+    ("https ", "http "),
 ]
 
+# Lines that name a holder: "copyright" or its sign with a sign, a year or a place for one. Wrapped sentences of a
+# licence may begin with "copyright" or "(c)" too and stay.
+NOTICE_LINE = (
+    r"(?m)^[^\p{L}\p{Nd}\n]*(?:copyright[\s:,-]*(?:\(c\)|©|[<\[{(]*(?:year|yyyy|(?:19|20)\d\d))"
+    r"|\(c\)\s*(?:copyright|(?:19|20)\d\d)|©)[^\n]*$"
+)
+# A notice without a year ("Copyright The Authors") is known by standing alone between blank lines.
+NOTICE_PARAGRAPH = r"(\A|\n[^\S\n]*\n)[^\p{L}\p{Nd}\n]*copyright\s[^\n]*(?=\n[^\S\n]*\n|\s*\z)"
+
 WARRANTY_BSD = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
 INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
@@ -52,11 +64,9 @@ disclaimer.
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 
-# Whole licence texts, by SPDX identifier.
+# Short licence texts, by SPDX identifier; they are found with and without their title.
 LICENSE_TEXTS = {
     "MIT": """
-MIT License
-
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -71,8 +81,6 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """,
     "ISC": """
-ISC License
-
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
 provided that the above copyright notice and this permission notice appear in all copies.
 
@@ -90,6 +98,30 @@ derived from this software without specific prior written permission.
 {WARRANTY_BSD}""",
 }
 
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+}
+
+# Long licence texts are files. The GNU texts are the same whether or not later versions are allowed.
+LONG_TEXTS = (
+    "Apache-2.0",
+    "CC0-1.0",
+    "GFDL-1.2-only",
+    "GFDL-1.3-only",
+    "GPL-2.0-only",
+    "GPL-3.0-only",
+    "LGPL-2.0-only",
+    "LGPL-2.1-only",
+    "LGPL-3.0-only",
+    "MPL-1.1",
+    "MPL-2.0",
+)
+# Advice on how to apply a licence may follow here and is often left out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Sentences that place a text under a licence, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
@@ -111,7 +143,8 @@ NOTICES = {
 
 def canonical_lines(text: Column) -> Column:
     """Text in canonical form that keeps its line breaks: lower case, words and single spaces only."""
-    t = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^[^\p{L}\p{Nd}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
+    t = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NOTICE_LINE, "")
+    t = F.regexp_replace(t, NOTICE_PARAGRAPH, "$1")
     t = F.regexp_replace(t, r"[^\p{L}\p{Nd}\n]+", " ")
     for spelling, usual in SPELLINGS:
         t = F.replace(t, F.lit(spelling), F.lit(usual))
@@ -119,13 +152,27 @@ def canonical_lines(text: Column) -> Column:
 
 
 def _joined(lines: Column) -> Column:
-    """Canonical lines as one line, without outer spaces."""
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    """Canonical lines as one line, without outer spaces; spellings that a line break parted are brought together."""
+    t = F.regexp_replace(lines, r"\s+", " ")
+    for spelling, usual in SPELLINGS:
+        if " " in spelling.strip():
+            t = F.replace(t, F.lit(spelling), F.lit(usual))
+    return F.trim(F.replace(t, F.lit("  "), F.lit(" ")))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every whole licence, in each form that is in use."""
+    found = [(spdx, f"{title}\n\n{text}") for spdx, text in LICENSE_TEXTS.items() for title in ("", *TITLES[spdx])]
+    for spdx in LONG_TEXTS:
+        text = pkgutil.get_data(__package__, f"license_texts/{spdx}.txt").decode()
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(spdx, text)] + [(spdx, terms + end)] * bool(end)
+    return found
 
 
 def known_digests(spark: SparkSession, texts: dict[str, list[str]] | None = None) -> DataFrame:
     """license and digest of every known text; ``texts`` adds to the built-in ones."""
-    known = [(spdx, text) for spdx, text in LICENSE_TEXTS.items()]
+    known = full_texts()
     known += [(spdx, text) for more in (NOTICES, texts or {}) for spdx, notices in more.items() for text in notices]
     table = spark.createDataFrame(known, "license string, text string")
     canonical = _joined(canonical_lines(F.col("text")))

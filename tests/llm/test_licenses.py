@@ -1,3 +1,6 @@
+import re
+import textwrap
+
 import duckdb
 
 from irisvec.llm import licenses
@@ -24,6 +27,23 @@ def test_canonical_forms_meet(spark):
     assert licenses.find_licenses(docs.limit(0), extra).collect() == []
 
 
+def wrapped(text, width):
+    """The text with other line lengths; paragraphs with a copyright notice stay as they are."""
+    paragraphs = re.split(r"\n\s*\n", text)
+    notice = re.compile(r"copyright (\(c\)|\[yyyy)", re.IGNORECASE)
+    return "\n\n".join(p if notice.search(p) else textwrap.fill(p, width) for p in paragraphs)
+
+
+def test_whole_licences_in_any_wrapping(spark):
+    texts = [(spdx, wrapped(text, width)) for spdx, text in licenses.full_texts() for width in (60, 72, 78, 100, 10_000)]
+    texts += [("MIT", f"MIT License\n\n{notice}\n\n{wrapped(licenses.LICENSE_TEXTS['MIT'], 78)}") for notice in ("Copyright (c) 2020 A", "Copyright The Authors", "© 2021 B")]
+    assert {"MIT", "Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= {spdx for spdx, _ in texts}
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = licenses.find_licenses(docs, licenses.known_digests(spark)).where("scope = 'text'")
+    got = {(r.doc_id, r.license) for r in found.collect()}
+    assert sorted({(i, spdx) for i, (spdx, _) in enumerate(texts)} ^ got) == []
+
+
 def test_notices_match_reference_sql(spark, sf001):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{sf001}/documents.parquet')")
