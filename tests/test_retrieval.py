@@ -85,3 +85,10 @@ def test_extractive_answer(spark):
     ps = spark.createDataFrame([(5, "cats"), (6, "red lighthouse")], "passage_id long, text string")
     order = [r.passage_id for r in rag.rerank(hits, ps, q).orderBy("rank").collect()]
     assert order == [6, 5]
+
+
+def test_long_sentences_are_answered_whole(spark):
+    sentence = " ".join(f"tower{i}" for i in range(90)) + " ends here."
+    contexts = spark.createDataFrame([(1, f"{sentence} Nothing else.")], "request_id long, context string")
+    queries = spark.createDataFrame([(1, "where ends tower3")], "request_id long, query_text string")
+    assert rag.extractive_answers(contexts, queries, sentences=1).collect()[0].answer == sentence
