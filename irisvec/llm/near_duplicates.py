@@ -38,8 +38,9 @@ SKETCH_BITS = 2048
 WHOLE_BELOW = 1024
 # Estimates below the threshold by less than this are still confirmed (over five and over four standard deviations).
 MARGIN, MARGIN_OF_SAMPLES = 0.04, 0.1
-# Members of a bucket that are compared with each other in one place.
+# Members of a bucket that are compared with each other in one place, and the shingles that they have.
 BLOCK_MEMBERS = 2000
+BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(911)
 FLIPS = _random.integers(0, 2**64, SAMPLES, np.uint64)
@@ -145,10 +146,39 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _open_block(rows: pa.Table) -> list[tuple[int, int]]:
-    """Pairs of one block that are in different groups and whose sketches leave it open that they are similar."""
-    node, group, size, halved, part = (rows[c].to_numpy() for c in ("node", "group", "size", "halved", "part"))
+    """Links of one block that join two groups; pairs whose groups are joined already are not compared.
+
+    Sketches pick the pairs that may be similar, and their full shingle
+    sets decide. At most one link less than there are members comes out.
+    """
+    node, size, halved, part = (rows[c].to_numpy() for c in ("node", "size", "halved", "part"))
     odd, odd_half = (rows[c].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1) for c in ("odd", "odd_half"))
-    found = []
+    across = np.bool_(rows["low"][0].as_py() != rows["high"][0].as_py())
+    groups, group = np.unique(rows["group"].to_numpy(), return_inverse=True)
+    root, group = list(range(len(groups))), group.tolist()
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    shingle_ids, items = np.unique(rows["items"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    ends = size.cumsum().tolist()
+    sets = [items[end - n : end] for end, n in zip(ends, size.tolist())]
+    held = np.zeros(len(shingle_ids), bool)
+    links = []
+
+    def confirm(a: int, others: list[int]) -> None:
+        held[sets[a]] = True
+        for b in others:
+            one, other = find(group[a]), find(group[b])
+            if one != other:
+                both = int(np.count_nonzero(held[sets[b]]))
+                if 100 * both >= SIMILAR_PERCENT * (len(sets[a]) + len(sets[b]) - both):
+                    root[max(one, other)] = min(one, other)
+                    links.append((int(node[a]), int(node[b])))
+        held[sets[a]] = False
+
     for level in np.unique(halved):
         # sets this alike in size are halved equally often or once more
         here, near = np.flatnonzero(halved == level), np.flatnonzero((halved == level) | (halved == level - 1))
@@ -161,24 +191,26 @@ def _open_block(rows: pa.Table) -> list[tuple[int, int]]:
             total = size[a] + size[near]
             open_pair = (total - unshared) / (total + unshared) >= SIMILAR_PERCENT / 100 - margin
             open_pair &= 100 * np.minimum(size[a], size[near]) >= SIMILAR_PERCENT * np.maximum(size[a], size[near])
-            open_pair &= (group[a] != group[near]) & ((part[a] != part[near]) | (rows["low"][0].as_py() == rows["high"][0].as_py()))
-            i, j = np.nonzero(open_pair)
-            found += zip(node[a[i, 0]].tolist(), node[near[j]].tolist())
-    return found
+            open_pair &= (a < near) | (halved[near] < level)  # each pair once
+            open_pair &= (part[a] != part[near]) | ~across
+            for i in np.flatnonzero(open_pair.any(axis=1)).tolist():
+                confirm(int(a[i, 0]), near[open_pair[i]].tolist())
+    return links
 
 
-def open_pairs(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of bucket members (bucket, node, group, sketches) that must be compared on their full sets.
+def open_links(members: DataFrame) -> DataFrame:
+    """Links (a, b) that join different groups of bucket members (bucket, node, group, items, sketches).
 
     A bucket is cut into blocks of bounded size, and every two blocks are
     compared in one place, so no task holds more than two blocks.
     """
-    blocks = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    n_blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("size") / BLOCK_SHINGLES))
+    blocks = members.groupBy("bucket").agg(n_blocks.cast("int").alias("blocks"))
     part = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = members.join(blocks, "bucket").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     place = ["bucket", "low", "high"]
     dealt = dealt.select(
-        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "group", *SKETCH_COLUMNS
+        "bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "group", "items", *SKETCH_COLUMNS
     )
 
     def run(batches):
@@ -197,13 +229,12 @@ def open_pairs(members: DataFrame) -> DataFrame:
 
     def compared(rows: pa.Table, last: bool):
         edges = [*starts(rows).tolist(), *([rows.num_rows] if last else [])]
-        pairs = [p for a, b in zip(edges, edges[1:]) if b - a > 1 for p in _open_block(rows.slice(a, b - a))]
-        if pairs:
-            a, b = zip(*pairs)
+        links = [p for a, b in zip(edges, edges[1:]) if b - a > 1 for p in _open_block(rows.slice(a, b - a))]
+        if links:
+            a, b = zip(*links)
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    found = dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return dealt.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, "a long, b long")
 
 
 SKETCH_COLUMNS = ("size", "halved", "odd", "odd_half")
@@ -232,8 +263,8 @@ def link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     # then members of a bucket that are still in different groups
     grouped = members.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
     split = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-    open_members = grouped.join(split, "bucket").join(sketches, "node")
-    return connected_components(links.union(confirmed(open_pairs(open_members), sets)))
+    open_members = grouped.join(split, "bucket").join(sets, "node")
+    return connected_components(links.union(open_links(open_members)))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

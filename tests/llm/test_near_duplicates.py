@@ -89,7 +89,25 @@ def test_odd_sketches_estimate_similarity(spark, size):
     assert all(r[1] for r in got)
 
 
-def test_open_pairs_are_found_across_blocks(spark, monkeypatch):
+MEMBERS = "bucket long, node long, group long, items array<long>, size int, halved int, odd array<long>, odd_half array<long>"
+
+
+def set_columns(items):
+    halved, odd, half = nd.odd_sketches(np.sort(items))
+    return np.sort(items).view(np.int64).tolist(), len(items), halved, odd.tolist(), half.tolist()
+
+
+def test_large_group_just_below_the_threshold_stays_small(spark):
+    rng = np.random.default_rng(5)
+    shared, rows = rng.integers(0, 2**64, 168, np.uint64), []
+    for i in range(400):  # any two share 168 of 232 shingles: 72%
+        rows.append((1, i, i, *set_columns(np.concatenate([shared, rng.integers(0, 2**64, 32, np.uint64)]))))
+    rows += [(1, 400 + i, 400 + i, *rows[0][3:]) for i in range(50)]
+    links = nd.open_links(spark.createDataFrame(rows, MEMBERS)).collect()
+    assert len(links) == 50 and {n for link in links for n in link} == {0, *range(400, 450)}
+
+
+def test_links_are_found_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK_MEMBERS", 4)
     rng = np.random.default_rng(7)
     rows, want = [], set()
@@ -98,14 +116,12 @@ def test_open_pairs_are_found_across_blocks(spark, monkeypatch):
         for i in range(10):  # members 0 and 1 of each bucket are similar, the others are not
             size = 1010 if i else 1030  # on both sides of where sets are halved
             part = np.concatenate([items[:900], items[900 + 130 * (i > 0) :][: size - 900]]) if i < 2 else rng.integers(0, 2**64, size, np.uint64)
-            halved, odd, half = nd.odd_sketches(np.sort(part))
-            rows.append((bucket, 10 * bucket + i, 10 * bucket + i, size, halved, odd.tolist(), half.tolist()))
-        want.add((10 * bucket + 1, 10 * bucket))
-    schema = "bucket long, node long, group long, size int, halved int, odd array<long>, odd_half array<long>"
-    members = spark.createDataFrame(rows, schema)
-    assert {tuple(r) for r in nd.open_pairs(members).collect()} == want
+            rows.append((bucket, 10 * bucket + i, 10 * bucket + i, *set_columns(part)))
+        want.add((10 * bucket, 10 * bucket + 1))
+    members = spark.createDataFrame(rows, MEMBERS)
+    assert {tuple(sorted(r)) for r in nd.open_links(members).collect()} == want
     one_group = members.withColumn("group", members.bucket)
-    assert nd.open_pairs(one_group).collect() == []
+    assert nd.open_links(one_group).collect() == []
 
 
 def test_components_of_a_long_chain(spark):
