@@ -26,15 +26,18 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Names of credentials, then a separator, then a quoted or an unbroken value.
+# An unbroken value; a comma or semicolon belongs to it unless a space or another name with its value follows.
+UNBROKEN = r"""(?:[^\s"'<>,;]|[,;](?=[^\s"'<>,;])(?![\w-]{1,40}\s?[:=]))"""
+# Names of credentials, then a separator, then a quoted or an unbroken value; a quote may lack its partner.
 CONTEXT = re.compile(
-    r"""(?<![A-Za-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|bearer|auth)"""
-    r"""["']?(?:\s{0,8}(?:=>|:=|[:=])\s{0,8}|\s{1,8}is\s{1,8})(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>,;]{6,}))""",
+    r"""(?:(?:pass(?:word|wd|phrase|code)|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|(?<![a-z])(?:pass|credentials?|bearer|auth))"""
+    r"""["']?(?:\s{0,8}(?:=>|:=|[:=])\s{0,8}|\s{1,8}is\s{1,8})|(?<![a-z])bearer\s{1,8}(?=[^\s\d]{0,200}\d))"""
+    rf"""(?:"([^"\n]{{6,}})"|'([^'\n]{{6,}})'|["']?({UNBROKEN}{{6,}}))""",
     re.IGNORECASE | re.ASCII,
 )
 # What may follow the characters of ASSIGN in the same value: up to the closing quote, or else up to a break.
 REST = {'"': re.compile(r'[^"\n]*(?=")'), "'": re.compile(r"[^'\n]*(?=')")}
-REST_UNBROKEN = re.compile(r"""[^\s"'<>,;]*""", re.ASCII)
+REST_UNBROKEN = re.compile(rf"{UNBROKEN}*", re.ASCII)
 # Every match of the two credential patterns contains one of these, in some case.
 CONTEXT_STEMS = ("pass", "pwd", "secret", "token", "api", "key", "credential", "bearer", "auth")
 
