@@ -1,38 +1,46 @@
-"""Exact top-k vector search as a broadcast-query block product.
+"""Exact top-k vector search as a grid of query blocks and item batches.
 
 Scoring every item against every query is a dense matrix product, which
 Spark expressions cannot do efficiently (array lambdas are interpreted
-per row).  Instead the query block, whose size is checked before it is
-broadcast, is multiplied with Arrow batches of items inside
-``mapInArrow``: each task reads its share of the item table once, runs a
-BLAS product per batch and emits only the candidates that can still be
-in a query's top k.  Spark then ranks the few candidates per query with
-a ``row_number`` window whose limit is pushed below the shuffle
-(``WindowGroupLimit``), so only about k rows per query and task cross the
-network.
+per row).  Instead the queries are written once, in blocks of bounded
+size, to the shared checkpoint folder.  Inside ``mapInArrow`` each task
+reads its share of the item table once and multiplies it with one query
+block after another; no query passes through the driver, and a task holds
+one block and a bounded run of items.  Only the candidates that can still
+be in a query's top k leave a task.  Spark then ranks the few candidates
+per query with a ``row_number`` window whose limit is pushed below the
+shuffle (``WindowGroupLimit``), so only about k rows per query and task
+cross the network.
 
 Items may carry a code (a category, an inverted-list cell): each batch is
 split by code and every part is multiplied only with the queries allowed
 to see that code.  A category filter therefore costs nothing extra, and
 an IVF probe of ``nprobe`` of ``nlist`` cells costs ``nprobe / nlist`` of
 an exhaustive scan.
-
-When the queries exceed the broadcast bound they are hashed into blocks
-and each block is searched in turn; items are never collected.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import Optional
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest query block sent to every task, in bytes of float64 vectors.
+from irisvec.session import ensure_worker_imports, new_work_dir
+from irisvec.sources.storage import open_storage
+
+# Largest query block that a task holds, in bytes of float64 vectors.
 DEFAULT_MAX_QUERY_BYTES = 64 * 1024 * 1024
+# Items read before the next query block is taken, in bytes.
+ITEM_BYTES = 64 * 1024 * 1024
 # Queries scored per matrix product inside a task, bounding its memory.
 QUERY_CHUNK = 1024
 
@@ -46,19 +54,35 @@ CANDIDATE_SCHEMA = T.StructType(
 )
 
 
-def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), out_schema=None, chunk: int = QUERY_CHUNK):
-    # The kernel is a closure importing only numpy and pyarrow, so it is
-    # shipped by value and needs nothing of this package on the workers.
+def _item_runs(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += batch.nbytes
+        if size >= most_bytes:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _make_kernel(folder: str, n_blocks: int, metric: str, code_mode: Optional[str], carry: tuple, out_schema, chunk: int = QUERY_CHUNK):
     def kernel(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
+        held, reached = {}, {}
+        # with one block there is nothing to wait for
+        for run in _item_runs(batches, ITEM_BYTES if n_blocks > 1 else 1):
+            for b in range(n_blocks):
+                if b not in held:
+                    held = {b: _read_block(folder, b, code_mode)}
+                if held[b] is not None:
+                    reached.setdefault(b, np.full(len(held[b]["keys"]), -np.inf))
+                    yield from score(run, held[b], reached[b])
 
+    def score(batches, st, reached):
         def margin(x):
             # Scores this close to the k-th may tie with it once rounded to six decimals.
             return 1e-6 + 1e-9 * np.abs(x)
 
-        st = bc.value
         qkeys, Q, qsq, ks = st["keys"], st["Q"], st["qsq"], st["k"]
         lists = st.get("lists")  # code -> query indices allowed to see items of that code
         open_queries = st.get("open")  # queries that see every item
@@ -67,7 +91,6 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), o
         qn = np.sqrt(qsq)
         schema = out_schema
         first_carry = 3 if code_mode is not None else 2
-        reached = np.full(len(qkeys), -np.inf)  # best k-th score of any batch of this task so far
 
         def block(X, ids, qidx, rows, rb):
             n = X.shape[0]
@@ -144,36 +167,46 @@ def _make_kernel(bc, metric: str, code_mode: Optional[str], carry: tuple = (), o
     return kernel
 
 
-def _broadcast_block(spark: SparkSession, rows, code_mode: Optional[str], max_code: Optional[int] = None):
-    import pyarrow as pa
+def _write_blocks(queries: DataFrame, max_query_bytes: int) -> tuple[str, int, DataFrame]:
+    """Write the queries in blocks of bounded size: the folder, the number of blocks and the queries as written."""
+    spark = queries.sparkSession
+    folder = new_work_dir(spark, "query-blocks")
+    queries.write.parquet(f"{folder}/all")
+    written = spark.read.schema(queries.schema).parquet(f"{folder}/all")
+    numbers, rows = written.agg(F.sum(F.size("_qvector")), F.count(F.lit(1))).first()
+    n_blocks = math.ceil((8 * (numbers or 0) + 64 * rows) / max_query_bytes)
+    block = F.monotonically_increasing_id() % F.lit(max(n_blocks, 1))
+    written.withColumn("_block", block.cast("int")).repartition("_block").write.partitionBy("_block").parquet(f"{folder}/blocks")
+    return f"{folder}/blocks", n_blocks, written
 
-    keys = np.array([r[0] for r in rows], dtype=np.int64)
-    Q = np.array([np.asarray(r[1], dtype=np.float64) for r in rows], dtype=np.float64)
-    if Q.ndim != 2:
+
+def _read_block(folder: str, block: int, code_mode: Optional[str]) -> Optional[dict]:
+    """One query block as arrays, with the queries that may see each code; None if no query fell into it."""
+    files, path = open_storage(f"{folder}/_block={block}")
+    if files.get_file_info(path).type == pafs.FileType.NotFound:
+        return None
+    rows = pq.read_table(path, filesystem=files, partitioning=None).combine_chunks()
+    vectors = pc.list_flatten(rows["_qvector"]).to_numpy().astype(np.float64)
+    if rows["_qvector"].null_count or len(pc.unique(pc.list_value_length(rows["_qvector"]))) != 1:
         raise ValueError("query vectors must all have the same length")
-    ks = np.array([r[2] for r in rows], dtype=np.int64)
-    state = {"keys": keys, "Q": Q, "qsq": np.einsum("ij,ij->i", Q, Q), "k": ks}
+    Q = vectors.reshape(rows.num_rows, -1)
+    ks = rows["_k"].fill_null(0).to_numpy().astype(np.int64)
+    state = {"keys": rows["_qkey"].to_numpy(), "Q": Q, "qsq": np.einsum("ij,ij->i", Q, Q), "k": ks}
+    if code_mode is None:
+        return state
+    query = np.arange(rows.num_rows)
     if code_mode == "string":
-        vals = sorted({r[3] for r in rows if r[3] is not None})
-        index = {v: i for i, v in enumerate(vals)}
-        lists: dict[int, list] = {}
-        open_q = []
-        for j, r in enumerate(rows):
-            if r[3] is None:
-                open_q.append(j)
-            else:
-                lists.setdefault(index[r[3]], []).append(j)
-        state["values"] = pa.array(vals, pa.string())
-        state["lists"] = {c: np.array(v, dtype=np.int64) for c, v in lists.items()}
-        state["open"] = np.array(open_q, dtype=np.int64)
-    elif code_mode == "int":
-        lists = {}
-        for j, r in enumerate(rows):
-            for c in r[3]:
-                lists.setdefault(int(c), []).append(j)
-        state["lists"] = {c: np.array(v, dtype=np.int64) for c, v in lists.items()}
-        state["open"] = np.array([], dtype=np.int64)
-    return spark.sparkContext.broadcast(state)
+        state["values"] = pc.unique(rows["_code"].drop_null())
+        codes = pc.index_in(rows["_code"], value_set=state["values"]).fill_null(-1).to_numpy().astype(np.int64)
+    else:
+        query = pc.list_parent_indices(rows["_code"]).to_numpy()
+        codes = pc.list_flatten(rows["_code"]).to_numpy().astype(np.int64)
+    order = np.argsort(codes, kind="stable")
+    found, starts = np.unique(codes[order], return_index=True)
+    lists = dict(zip(found.tolist(), np.split(query[order], starts[1:]))) if len(found) else {}
+    state["open"] = lists.pop(-1, query[:0]) if code_mode == "string" else query[:0]
+    state["lists"] = lists
+    return state
 
 
 def topk_candidates(
@@ -213,18 +246,18 @@ def topk_candidates(
         raise ValueError(f"unknown metric {metric}")
     code_mode = None
     qcols = [
-        F.col(query_key).cast("long"),
-        F.col(query_vector),
-        (F.col(k_column).cast("int") if k_column else F.lit(k)),
+        F.col(query_key).cast("long").alias("_qkey"),
+        F.col(query_vector).alias("_qvector"),
+        (F.col(k_column).cast("int") if k_column else F.lit(k)).alias("_k"),
     ]
     icols = [F.col(item_key).cast("long"), F.col(item_vector)]
     if item_filter is not None and query_filter is not None:
         code_mode = "string"
-        qcols.append(F.col(query_filter).cast("string"))
+        qcols.append(F.col(query_filter).cast("string").alias("_code"))
         icols.append(F.col(item_filter).cast("string"))
     elif item_cell is not None and query_cells is not None:
         code_mode = "int"
-        qcols.append(F.col(query_cells))
+        qcols.append(F.col(query_cells).alias("_code"))
         icols.append(F.col(item_cell).cast("long"))
     icols += [F.col(c) for c in carry]
     qsel = queries.select(*qcols)
@@ -232,34 +265,16 @@ def topk_candidates(
     out_struct = T.StructType(list(CANDIDATE_SCHEMA.fields) + [items.schema[c] for c in carry])
     arrow_schema = to_arrow_schema(out_struct)
 
-    first = qsel.limit(1).collect()
-    if not first:
+    ensure_worker_imports(spark)
+    folder, n_blocks, written = _write_blocks(qsel, max_query_bytes)
+    if n_blocks == 0:
         return spark.createDataFrame([], out_struct), 0
-    per_query = max(len(first[0][1]), 1) * 8 + 64
-    max_rows = max(1, max_query_bytes // per_query)
-    rows = qsel.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        block_rows = [rows]
-    else:
-        blocks = math.ceil(qsel.count() / max_rows) + 1
-        bucket = F.pmod(F.xxhash64(qsel.columns[0]), F.lit(blocks))
-        block_rows = [qsel.where(bucket == b).collect() for b in range(blocks)]
-    parts, k_max = [], 0
-    for rows in block_rows:
-        if not rows:
-            continue
-        k_max = max(k_max, max(int(r[2] or 0) for r in rows))
-        bc = _broadcast_block(spark, rows, code_mode)
-        scan = isel
-        if code_mode == "int":
-            # Only cells some query probes are read; with items partitioned by cell this prunes files.
-            probed = sorted({int(c) for r in rows for c in r[3]})
-            scan = isel.where(F.col(isel.columns[2]).isin(probed))
-        parts.append(scan.mapInArrow(_make_kernel(bc, metric, code_mode, tuple(carry), arrow_schema), out_struct))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, k_max
+    k_max = written.agg(F.max("_k")).first()[0] or 0
+    if code_mode == "int":
+        # Only cells some query probes are read; with items partitioned by cell this prunes files.
+        probed = [r[0] for r in written.select(F.explode("_code")).distinct().collect()]
+        isel = isel.where(F.col(isel.columns[2]).isin(probed))
+    return isel.mapInArrow(_make_kernel(folder, n_blocks, metric, code_mode, tuple(carry), arrow_schema), out_struct), k_max
 
 
 def rank_candidates(cands: DataFrame, k_max: int, descending: bool = True, decimals: int = 6) -> DataFrame:

@@ -137,3 +137,16 @@ def test_top_k_over_many_small_batches(spark, metric):
     finally:
         spark.conf.set(name, before)
     assert sorted((r.query_id, r.id, r["rank"]) for r in got) == _brute(X, ids, Q, 7, metric)
+
+
+def test_queries_do_not_pass_through_the_driver(spark, monkeypatch):
+    """Whatever is collected on the way is a single row of counts, never a query vector."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    X, ids, _, Q, _, _, items, queries = _frames(spark, seed=4)
+    seen, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: seen.append((df.columns, rows := collect(df))) or rows)
+    hits = knn(items, queries, k=5, max_query_bytes=600)
+    assert all(len(rows) <= 1 and "_qvector" not in columns for columns, rows in seen)
+    monkeypatch.undo()
+    assert sorted((r.query_id, r.id, r["rank"]) for r in hits.collect()) == _brute(X, ids, Q, 5, "cosine")
