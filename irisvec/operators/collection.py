@@ -89,16 +89,40 @@ REJECT_REASONS = [
 ]
 
 
+# 64-bit words of the filter that tells which keys may repeat: one megabyte, whatever the table holds.
+FILTER_WORDS = 2**17
+
+
+def split_by_repeated_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely stands alone, and the others: all rows of repeated keys and a few more.
+
+    Only keys are counted, and those that repeat set one bit each in a
+    Bloom filter of fixed size. The filter is broadcast to the rows, so
+    telling them apart shuffles none of their other columns.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(place.alias("_place"))
+    bits = repeated.select(F.shiftright("_place", 6).alias("_word"), F.expr("shiftleft(1L, int(_place & 63))").alias("_bits"))
+    words = rows.sparkSession.range(FILTER_WORDS).select(F.col("id").alias("_word"), F.lit(0).cast("long").alias("_bits")).union(bits)
+    words = words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    ordered = F.array_sort(F.collect_list(F.struct("_word", "_bits")))
+    bloom = F.broadcast(words.agg(F.transform(ordered, lambda w: w["_bits"]).alias("_filter")))
+    is_set = F.getbit(F.get("_filter", F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
+    return rows.join(bloom, is_set, "left_anti"), rows.join(bloom, is_set, "left_semi")
+
+
 def with_reject_reason(rows: DataFrame, spec: CollectionSpec, check_encoder: bool = True) -> DataFrame:
     """Distinct rows of ``rows`` with a ``reason`` column: the first failed rule or 'ok'.
 
     Exact repeats count once.  A key is a duplicate when another distinct
-    row carries it.  The duplicate test aggregates key counts (partial
-    aggregation, so a hot key costs nothing extra) and joins them back;
-    the counts hold only duplicated keys, so Spark broadcasts them when
-    its size estimate allows and splits skewed partitions otherwise.
+    row carries it.  Rows whose key stands alone stay where they were
+    read; only rows whose key repeats are shuffled and compared.  Their
+    keys are counted with partial aggregation, so a hot key costs nothing
+    extra, and joined back; Spark broadcasts the counts when its size
+    estimate allows and splits skewed partitions otherwise.
     """
     key, vec, text = spec.key_column, spec.vector_column, spec.text_column
+    single, rows = split_by_repeated_key(rows, key)
     distinct = rows.dropDuplicates()
     # Distinct rows per key, counted by a 96-bit row fingerprint (two independent hashes). Hashes
     # skip nulls, so where nulls stand and how long arrays are is hashed as well. This
@@ -114,7 +138,8 @@ def with_reject_reason(rows: DataFrame, spec: CollectionSpec, check_encoder: boo
         .agg(F.count_distinct(F.xxhash64(*cols), F.hash(*cols)).alias("_key_rows"))
         .where(F.col("_key_rows") > 1)
     )
-    joined = distinct.join(key_counts, on=key, how="left")
+    repeated = distinct.join(key_counts, on=key, how="left")
+    joined = single.withColumn("_key_rows", F.lit(None).cast("long")).unionByName(repeated)
     v = F.col(vec)
     reason = (
         F.when(F.col(key).isNull(), "null_key")

@@ -1,8 +1,9 @@
 """Reject reasons on hand-made odd rows, in rule order."""
 
 import math
+import re
 
-from irisvec.operators.collection import CollectionSpec, accepted_rows, conform_collection
+from irisvec.operators.collection import CollectionSpec, accepted_rows, conform_collection, split_by_repeated_key
 
 SCHEMA = "id long, path string, vector array<float>, encoder string"
 ENC = "enc-a"
@@ -66,3 +67,16 @@ def test_rows_that_differ_only_in_where_nulls_stand_share_a_key(spark):
     ]
     reasons = conform_collection(spark.createDataFrame(rows, schema), spec).collect()
     assert sorted((r.id, r.reason) for r in reasons) == [(1, "duplicate_key")] * 2 + [(2, "duplicate_key")] * 2 + [(3, "ok")]
+
+
+def test_only_rows_with_repeated_keys_are_shuffled(spark, tmp_path):
+    rows = [(i, f"p{i}", [1.0, 0.0, 0.0], ENC) for i in range(500)] + [(3, "x", None, ENC), (None, "y", None, ENC), (None, "y", None, ENC)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    single, repeated = split_by_repeated_key(stored, "id")
+    assert sorted(r.path for r in repeated.collect()) == ["p3", "x", "y", "y"]
+    assert single.count() == 499
+    single.collect()
+    plan = single._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) (?:Exchange|ShuffleQueryStage)\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and not any("vector" in columns for columns in shuffled)
