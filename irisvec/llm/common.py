@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -35,6 +37,15 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [b or b"" for b in column.cast(pa.binary()).to_pylist()]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the machine: Spark reuses Python workers, and the next step may need it elsewhere."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def add_text_columns(
     docs: DataFrame,
     fields: dict[str, str],
@@ -62,6 +73,8 @@ def add_text_columns(
             made = batch_columns(text_bytes(batch.column(batch.num_columns - 1)))
             arrays = [pa.array(values, type=kind) for values, kind in zip(made, types.values(), strict=True)]
             yield pa.RecordBatch.from_arrays(batch.columns[:-1] + arrays, names=[f.name for f in schema.fields])
+        batch_columns = batch = made = arrays = None
+        give_back_memory()
 
     return source.mapInArrow(run, schema)
 
