@@ -89,7 +89,7 @@ REJECT_REASONS = [
 ]
 
 
-# 64-bit words of the filter that tells which keys may repeat: one megabyte, whatever the table holds.
+# 64-bit words of the filter that tells which keys may repeat: two megabytes at most, whatever the table holds.
 FILTER_WORDS = 2**17
 
 
@@ -102,12 +102,10 @@ def split_by_repeated_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFra
     """
     place = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
     repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select(place.alias("_place"))
-    bits = repeated.select(F.shiftright("_place", 6).alias("_word"), F.expr("shiftleft(1L, int(_place & 63))").alias("_bits"))
-    words = rows.sparkSession.range(FILTER_WORDS).select(F.col("id").alias("_word"), F.lit(0).cast("long").alias("_bits")).union(bits)
-    words = words.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
-    ordered = F.array_sort(F.collect_list(F.struct("_word", "_bits")))
-    bloom = F.broadcast(words.agg(F.transform(ordered, lambda w: w["_bits"]).alias("_filter")))
-    is_set = F.getbit(F.get("_filter", F.shiftright(place, 6).cast("int")), place.bitwiseAND(63).cast("int")) == 1
+    word = F.shiftright("_place", 6).alias("_word")
+    words = repeated.groupBy(word).agg(F.bit_or(F.expr("shiftleft(1L, int(_place & 63))")).alias("_bits"))
+    bloom = F.broadcast(words)  # FILTER_WORDS rows at most
+    is_set = (F.shiftright(place, 6) == F.col("_word")) & (F.getbit("_bits", place.bitwiseAND(63).cast("int")) == 1)
     return rows.join(bloom, is_set, "left_anti"), rows.join(bloom, is_set, "left_semi")
 
 
