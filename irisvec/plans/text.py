@@ -123,8 +123,7 @@ def keyword_queries(requests: DataFrame) -> DataFrame:
 def keyword_hits(spark: SparkSession, tables_dir: str, k: int = 10, ps: DataFrame | None = None) -> DataFrame:
     ps = ps if ps is not None else staged_passages(spark, tables_dir)
     queries = keyword_queries(read_table(spark, tables_dir, "search_requests"))
-    scores = bm.bm25_scores(ps, queries, query_key="request_id")
-    return bm.top_k(scores, k, "request_id", "passage_id")
+    return bm.best_passages(ps, queries, k, query_key="request_id")
 
 
 def bm25_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,20 +230,10 @@ def synthetic_pairs(spark: SparkSession, tables_dir: str, negatives: int = 3, te
         )
     )
     q = q.where(F.size(words("query")) >= 3)
-    scores = bm.bm25_scores(
-        ps, q.select(F.col("passage_id").alias("query_id"), F.col("query").alias("query_text")), query_key="query_id"
-    )
-    owner = ps.select(F.col("passage_id").alias("_neg"), F.col("article_id").alias("_neg_article"))
-    asker = q.select(F.col("passage_id").alias("query_id"), F.col("article_id").alias("_q_article"))
-    cand = (
-        scores.withColumnRenamed("passage_id", "_neg")
-        .join(owner, on="_neg")
-        .join(asker, on="query_id")
-        .where(F.col("_neg_article") != F.col("_q_article"))
-    )
-    top = bm.top_k(cand, negatives, "query_id", "_neg")
+    asked = q.select(F.col("passage_id").alias("query_id"), "article_id", F.col("query").alias("query_text"))
+    top = bm.best_passages(ps, asked, negatives, own="article_id")
     neg = top.groupBy("query_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "_neg"))), lambda s: s["_neg"]).alias("negatives")
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "passage_id"))), lambda s: s["passage_id"]).alias("negatives")
     )
     split = F.when(F.pmod(F.xxhash64("article_id"), F.lit(test_share)) == 0, "test").otherwise("train")
     return q.join(neg, q.passage_id == neg.query_id, "left").select(
