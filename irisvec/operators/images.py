@@ -172,7 +172,8 @@ def _embed_kernel(encoder, accumulator, tensor_input: bool, with_tensor_only: bo
                 )
             else:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(paths, pa.string()), vec_arr, pa.array(errors, pa.string())], names=["path", "vector", "error"]
+                    [pa.array(paths, pa.string()), vec_arr, pa.array(errors, pa.string()), *rb.columns[2:]],
+                    names=["path", "vector", "error", *rb.schema.names[2:]],
                 )
 
     return kernel
@@ -184,16 +185,19 @@ def with_encoder_metadata(df: DataFrame, encoder, column: str = "vector") -> Dat
     return df.withColumn(column, F.col(column).alias(column, metadata=meta))
 
 
-def embed_files(files: DataFrame, encoder, accumulator=None, tensor_input: bool | None = None) -> DataFrame:
+def embed_files(
+    files: DataFrame, encoder, accumulator=None, tensor_input: bool | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """(path, vector, error) per file; vector null and error set when decode or encode failed.
 
     Encoders whose ``input`` is 'tensor' get the legacy normalised 3x224x224
-    tensor, others the RGB pixels.
+    tensor, others the RGB pixels. Columns named in ``keep`` follow.
     """
     ensure_worker_imports(files.sparkSession)
     if tensor_input is None:
         tensor_input = getattr(encoder, "input", "rgb") == "tensor"
-    out = files.select("path", "content").mapInArrow(_embed_kernel(encoder, accumulator, tensor_input), VECTOR_SCHEMA)
+    schema = T.StructType([*VECTOR_SCHEMA.fields, *(files.schema[name] for name in keep)])
+    out = files.select("path", "content", *keep).mapInArrow(_embed_kernel(encoder, accumulator, tensor_input), schema)
     return with_encoder_metadata(out, encoder)
 
 

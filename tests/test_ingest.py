@@ -12,7 +12,7 @@ from irisvec.operators.collection import CollectionSpec
 from irisvec.operators.encoders import PixelGridEncoder
 from irisvec.plans import ingest
 from irisvec.session import new_work_dir
-from irisvec.sources.images import scan_listing
+from irisvec.sources.images import list_image_files, read_contents, read_image_files, scan_listing
 from tests.test_png import encode_png
 
 PREFIX = "s3a://test-bucket/images/"
@@ -150,6 +150,42 @@ def test_refresh_survives_only_bad_files(spark, listing):
     assert result.collection.count() == 0 and report.scanned == report.rejected == 7
 
 
+def test_ingests_a_folder_and_reads_only_new_files(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "all images"
+    (folder / "sub").mkdir(parents=True)
+    names = ["a.jpg", "b 100%25.jpg", "ü#?.jpg", "_hidden.jpg", "c.JPG", "sub/d.jpg"]
+    for i, name in enumerate(names):
+        (folder / name).write_bytes(_png(i))
+    (folder / "empty.jpg").write_bytes(b"")  # Spark's file readers pass over empty files
+    (folder / "junk.jpg").write_bytes(b"made-up junk bytes")
+    monkeypatch.setattr("irisvec.sources.images.BATCH_BYTES", 200)
+    listed = list_image_files(spark, str(folder))
+    whole = {r.path: (r.length, r.content) for r in read_image_files(spark, str(folder)).collect()}
+    assert sorted(p.rsplit("/", 1)[1] for p in whole) == ["a.jpg", "b 100%25.jpg", "junk.jpg", "ü#?.jpg"]
+    assert {r.path: (r.length, r.content) for r in read_contents(listed).collect()} == whole
+
+    spec = CollectionSpec("test_images", dim=512, index_type="FLAT")
+    tag = uuid.uuid4().hex[:8]
+    log = ingest.log_table(spark, f"irisvec_test.dirlog_{tag}")
+    kw = dict(log=log, collection=f"irisvec_test.dir_{tag}")
+    full = ingest.run_full_refresh(spark, listed, spec, run_ts=T0, work_dir=new_work_dir(spark, "d1"), **kw)
+    report = full.report.first()
+    assert (report.scanned, report.written, report.rejected, report.logged) == (4, 3, 1, 3)
+
+    (folder / "new.jpg").write_bytes(_png(9))
+    (folder / "a.jpg").unlink()  # already logged, so nobody opens it
+    (folder / "junk.jpg").unlink()
+    again = list_image_files(spark, str(folder))
+    new = ingest.run_incremental(spark, again, spec, run_ts=T0, work_dir=new_work_dir(spark, "d2"), **kw)
+    assert [r.path.rsplit("/", 1)[1] for r in new.collect()] == ["new.jpg"]
+    assert spark.table(kw["collection"]).count() == 4
+
+    gone = list_image_files(spark, str(folder)).where("length > 0").persist()
+    gone.count()
+    (folder / "new.jpg").unlink()
+    assert [r.path.rsplit("/", 1)[1] for r in read_contents(gone).where("content IS NULL").collect()] == ["new.jpg"]
+
+
 class _BrokenModel:
     """An encoder whose model cannot load (made up for the test)."""
 
