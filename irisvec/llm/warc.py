@@ -33,6 +33,8 @@ SMALLEST_REVISIT = 1000
 ARCHIVE_BYTES = 256 * 1024 * 1024
 # Records this close are read with one request, up to this many bytes.
 GAP_BYTES, READ_BYTES = 64 * 1024, 8 * 1024 * 1024
+# Record bytes that one task reads back.
+TASK_BYTES = 64 * 1024 * 1024
 
 INDEX_SCHEMA = "archive string, offset long, length long, url string, payload_digest string, page_id long, record_type string"
 RECORD_SCHEMA = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -174,7 +176,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
             archive.close()
 
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD_SCHEMA)
+    # index rows are small, so Spark itself would leave all archives to few tasks
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD_SCHEMA)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

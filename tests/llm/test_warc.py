@@ -1,5 +1,7 @@
 import hashlib
 
+from pyspark.sql import functions as F
+
 from irisvec.llm import warc
 
 
@@ -29,6 +31,16 @@ def test_selected_records_only(spark, tmp_path):
     assert warc.write_archives(warc.mark_revisits(pages.limit(0)), str(tmp_path / "none")).collect() == []
 
 
+def test_tasks_read_about_equally_many_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 4000)
+    pages = spark.createDataFrame([(i, f"u{i}", str(i % 10) * 500) for i in range(100)], "page_id long, url string, html string")
+    index = warc.write_archives(warc.mark_revisits(pages), str(tmp_path / "warc"))
+    records = warc.read_archives(index, str(tmp_path / "warc"))
+    sizes = [r.n for r in records.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n")).collect()]
+    total = index.agg(F.sum("length")).first()[0]  # records are compressed
+    assert sum(sizes) == 100 and len(sizes) >= total // 4000 > 3 and max(sizes) < 30
+
+
 def test_near_records_share_a_request():
     places = [("a", 0, 10), ("a", 10, 10), ("a", 10_000_000, 5), ("b", 0, 5), ("b", 5, warc.READ_BYTES)]
     assert list(warc.joined_ranges(places)) == [(0, 2), (2, 3), (3, 4), (4, 5)]
