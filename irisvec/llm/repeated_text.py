@@ -226,15 +226,19 @@ def counted_windows(runs: DataFrame) -> DataFrame:
     return found.select("doc", "part", "start", (F.col("start") + LENGTH).alias("end"))
 
 
+def text_key() -> list[Column]:
+    """Columns doc and part, which tell texts apart: the doc_id and a hash; without a doc_id, two hashes."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    return [F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("doc"), data)).alias("doc"), F.xxhash64(data).alias("part")]
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Texts (doc, part, text) that hold repeated strings, with the byte spans these cover.
 
-    ``doc`` and ``part`` stand for the doc_id and a checksum of the text,
-    so rows that share an id stay apart.
+    ``doc`` and ``part`` stand for the doc_id and a hash of the text (see
+    ``text_key``), so rows that share an id stay apart.
     """
-    keyed = docs.select(
-        F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("part"), "text"
-    )
+    keyed = docs.select(*text_key(), "text")
     found = staged(add_runs(keyed).drop("text"), "window-runs")
     runs = found.select("doc", "part", F.explode(F.arrays_zip(*RUN_FIELDS)).alias("run")).select("doc", "part", "run.*")
     again = runs.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
@@ -308,8 +312,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     cut = cut_spans(repeated_spans(docs)).select("doc", "part", "n_removed", "n_spans", F.sha2("kept", 256).alias("cut_sha256"))
     whole = docs.select(
         "doc_id",
-        F.coalesce("doc_id", F.lit(-1)).cast("long").alias("doc"),
-        F.crc32(data).alias("part"),
+        *text_key(),
         F.octet_length(data).cast("long").alias("n_bytes"),
         F.sha2(data, 256).alias("whole_sha256"),
     )

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -80,3 +81,15 @@ def test_multikey_order_sorts_rows():
     rows[100:200] = rows[:100]
     order = rt.multikey_order(rows)
     assert [bytes(rows[i]) for i in order] == sorted(map(bytes, rows))
+
+
+def test_texts_without_id_and_of_equal_checksum_stay_apart(spark):
+    rng = random.Random(4)
+    shared, single = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    ends = [str(rng.random()) for _ in range(300_000)]
+    checksums = {zlib.crc32((shared + end).encode()): shared + end for end in ends}
+    other = next(single + end for end in ends if zlib.crc32((single + end).encode()) in checksums)
+    texts = [checksums[zlib.crc32(other.encode())], other]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (1, shared)], "doc_id long, text string")
+    got = sorted((r.n_bytes, r.n_removed) for r in rt.remove_repeated_text(docs).where("doc_id IS NULL").collect())
+    assert got == sorted([(len(texts[0]), 300), (len(texts[1]), 0)])
