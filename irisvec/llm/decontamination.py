@@ -1,15 +1,17 @@
 """Find benchmark items that leaked into documents, light edits included.
 
-Every word start of a document begins a window as long as an item's text
-from one of its own word starts. Comparing such windows by edit distance
-is costly, so each is embedded by a random walk (CGK): the walk reads a
-character and moves on or stays by a coin that depends on the step and
-the character. Two texts with few edits fall back into step, so their
-walks differ in few places: edit distance becomes Hamming distance. A
-few sampled places of the walk then make a hash key that similar windows
-often share. Several walks and the many windows of an item raise the
-chance that one key meets; each meeting is confirmed by exact edit
-distance between the whole item and the document.
+Comparing every part of a document with every item by edit distance is
+costly, so short windows of both are embedded by a random walk (CGK): the
+walk reads a character and moves on or stays by a coin that depends on the
+step and the character. Two texts with few edits fall back into step, so
+their walks differ in few places: edit distance becomes Hamming distance.
+A few sampled places of the walk then make a hash key that similar windows
+often share. Every word start of a document begins a window, and so does
+every character of an item, so the number of windows that can meet grows
+with the item. How many walks an item needs is measured on edited copies
+of the items themselves, until the target share of copies is found.
+Meetings are sifted by the edit distance of 64 characters around them, and
+confirmed by that between the whole item and the document.
 """
 
 from __future__ import annotations
@@ -25,32 +27,34 @@ from irisvec.sources.tables import read_table
 
 # An item has leaked when this share of its characters or fewer must be edited to find it in the document.
 MOST_EDITS = 0.25
-
-WALKS = 3
-SAMPLED = 8
-# Window lengths that have keys; an item's window uses the longest that fits. Shorter items are not searched for.
-LENGTHS = (16, 32, 64, 128)
-# Steps of a walk over a window: it stays about every other time.
-STEPS_PER_CHARACTER = 1.5
-SEED_BITS = 22
+# Share of items with that many random edits that must meet their copy.
+TARGET_RECALL = 0.97
+# Edited copies that each group of items of similar length is measured on, at least.
+TRIALS = 200
+
+# Items shorter than this leak only as they are, as whole words.
+SHORTEST_EDITED = 16
+# Steps of a walk over a window (it stays about every other time), and how many of its places make a key.
+STEPS, SAMPLED = 20, 10
+# Only items of under 32 characters can ask for so many walks.
+MOST_WALKS = 24
+FILTER_BITS = 22
 # Items of one pass over the documents hold this many characters at most (or are a single item).
-BLOCK_CHARACTERS = 4_000_000
-
-_random = np.random.default_rng(20240607)
-_STEPS = int(max(LENGTHS) * STEPS_PER_CHARACTER)
-MOVES = _random.integers(0, 2, (WALKS, _STEPS, 256)).astype(np.int64)
-# Windows agree on their first characters already, so places are sampled behind those.
-SEED_CHARACTERS = 8
-_BEHIND_SEED = int(SEED_CHARACTERS * STEPS_PER_CHARACTER)
-
+BLOCK_CHARACTERS = 1_000_000
 
-def _places(length: int) -> set[int]:
-    """Sampled places of the embedding, one in each of equal stretches behind the seed."""
-    edges = np.linspace(_BEHIND_SEED, int(length * STEPS_PER_CHARACTER), SAMPLED + 1).astype(int)
-    return set(_random.integers(edges[:-1], edges[1:]).tolist())
+# Meetings are sifted by slices of an item, which begin this far apart; bytes are told apart by their low bits there.
+SLICE, SLICE_STEP, SYMBOLS = 64, 32, 64
+# Edits may be spread unevenly over an item, so a slice may hold more than its share.
+SLICE_ALLOWANCE = 1.5
+# How far edits may shift a slice against the window that met.
+SHIFT = 16
+# Windows and meetings handled at a time, few enough for the processor's cache.
+AT_ONCE = 8192
 
-
-PLACES = [[_places(n) for n in LENGTHS] for _ in range(WALKS)]
+_random = np.random.default_rng(20240607)
+MOVES = _random.integers(0, 2, (MOST_WALKS, STEPS, 256)).astype(np.int64)
+# One sampled place in each of equal stretches of the walk.
+PLACES = [set((np.arange(SAMPLED) * STEPS // SAMPLED + _random.integers(0, STEPS // SAMPLED, SAMPLED)).tolist()) for _ in range(MOST_WALKS)]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,9 +64,9 @@ def normalise(text: bytes) -> bytes:
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Normalised texts in one buffer, padded for walks past the end, and where each begins."""
+    """Texts in one buffer, padded for reads past the end, and where each begins."""
     ends = np.cumsum([len(t) + 1 for t in texts])
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n" + bytes(_STEPS + SEED_CHARACTERS), np.uint8)
+    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n" + bytes(2 * SLICE), np.uint8)
     return data, np.concatenate([[1], ends + 1]).astype(np.int64)
 
 
@@ -71,28 +75,40 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(gap[:-1] & ~gap[1:]) + 1
 
 
-def _seeds(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hash of the first characters of each window."""
-    code = np.zeros(len(starts), np.uint64)
-    for i in range(SEED_CHARACTERS):
-        code = (code << np.uint64(8)) | data[starts + i]
-    return (code * MIX) >> np.uint64(64 - SEED_BITS)
-
-
-def walk_keys(data: np.ndarray, starts: np.ndarray, walk: int, lengths: set[int]) -> dict[int, np.ndarray]:
-    """For each window length, the key of every start: the sampled places of its embedding, hashed."""
+def walk_keys(data: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
+    """Key of the window at each start: the sampled places of its embedding, hashed."""
     at = starts.copy()
-    keys = {k: np.full(len(starts), walk * len(LENGTHS) + k + 1, np.uint64) for k in lengths}
-    for step in range(int(LENGTHS[max(lengths)] * STEPS_PER_CHARACTER) if lengths else 0):
-        symbols = data[at]
-        for k in lengths:
-            if step in PLACES[walk][k]:
-                keys[k] = (keys[k] ^ symbols) * MIX
-                keys[k] ^= keys[k] >> np.uint64(31)
-        at += MOVES[walk, step][symbols]
+    keys = np.full(len(starts), walk + 1, np.uint64)
+    for step in range(STEPS):
+        symbols = data.take(at, mode="clip")
+        if step in PLACES[walk]:
+            keys ^= symbols
+            keys *= MIX
+            keys ^= keys >> np.uint64(31)
+        at += MOVES[walk, step].take(symbols)
     return keys
 
 
+def edited(text: bytes, share: float, random: np.random.Generator) -> bytes:
+    """``text`` with that share of its characters replaced, left out or followed by another."""
+    letters = np.frombuffer(text, np.uint8).copy()
+    at = random.choice(len(letters), int(share * len(letters)), replace=False)
+    kind = random.integers(0, 3, len(at))
+    times = np.ones(len(letters), np.int64)
+    times[at[kind == 1]], times[at[kind == 2]] = 0, 2
+    others = random.choice(letters, len(at))
+    letters[at[kind == 0]] = others[kind == 0]
+    made = np.repeat(letters, times)
+    made[np.cumsum(times)[at[kind == 2]] - 1] = others[kind == 2]
+    return normalise(made.tobytes())
+
+
+def _entries(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each ``low`` up to its ``high``, and which pair it comes from."""
+    which = np.repeat(np.arange(len(low)), high - low)
+    return which, np.arange(len(which)) + np.repeat(low - np.cumsum(high - low) + (high - low), high - low)
+
+
 def edit_distance_within(item: bytes, text: bytes) -> int:
     """Fewest edits that turn ``item`` into some part of ``text`` (bit-parallel dynamic programming)."""
     if item in text:
@@ -114,6 +130,34 @@ def edit_distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+class ShortItems:
+    """Items too short for edits, looked up as whole words by a rolling hash."""
+
+    def __init__(self, texts: list[bytes]):
+        self.texts = texts
+        self.by_length: dict[int, dict[int, list[int]]] = {}
+        for i, text in enumerate(texts):
+            if 0 < len(text) < SHORTEST_EDITED:
+                code = 0
+                for ch in text:
+                    code = ((code ^ ch) * int(MIX)) & (1 << 64) - 1
+                self.by_length.setdefault(len(text), {}).setdefault(code, []).append(i)
+        self.codes = {n: np.array(sorted(codes), np.uint64) for n, codes in self.by_length.items()}
+
+    def search(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Start and item of each place where an item stands between gaps."""
+        code = np.zeros(len(starts), np.uint64)
+        for n in range(1, max(self.codes, default=0) + 1):
+            code = (code ^ data.take(starts + n - 1, mode="clip")) * MIX
+            if n in self.codes:
+                ends = np.isin(data.take(starts + n, mode="clip"), (10, 32))
+                for at in np.flatnonzero(ends & np.isin(code, self.codes[n])).tolist():
+                    start = int(starts[at])
+                    for i in self.by_length[n][int(code[at])]:
+                        if data[start : start + n].tobytes() == self.texts[i]:
+                            yield start, i
+
+
 class ItemIndex:
     """Keys of the windows of a block of items, and the search for them in documents."""
 
@@ -121,53 +165,116 @@ class ItemIndex:
         self.most_edits = most_edits
         self.ids = [i for i, _ in items]
         self.texts = [normalise(t.encode("utf-8", "replace")) for _, t in items]
+        self.short = ShortItems(self.texts)
         data, begins = _joined(self.texts)
-        starts = _word_starts(data)
-        owner = np.searchsorted(begins, starts, "right") - 1
-        left = begins[owner + 1] - 1 - starts
-        fits = np.searchsorted(LENGTHS, left, "right") - 1
-        # the last words of an item are too short a part of it to point to it
-        whole = np.minimum(np.diff(begins)[owner] - 1, max(LENGTHS))
-        used = (fits >= 0) & (4 * np.asarray(LENGTHS)[fits] >= whole)
-        starts, owner, fits = starts[used], owner[used], fits[used]
-        self.lengths = set(fits.tolist())
-        self.seeded = np.zeros(1 << SEED_BITS, bool)
-        self.seeded[_seeds(data, starts)] = True
-        keys = []
-        for walk in range(WALKS):
-            made = walk_keys(data, starts, walk, self.lengths)
-            keys.append(np.choose(fits, [made.get(k, np.uint64(0)) for k in range(len(LENGTHS))]) if len(fits) else starts.astype(np.uint64))
-        keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.owner = np.tile(owner, WALKS)[order]
-        self.offset = np.tile(starts - begins[owner], WALKS)[order]
+        self.sizes = np.diff(begins) - 1
+        place = np.arange(begins[-1])
+        owner = np.searchsorted(begins, place, "right") - 1
+        inside = (owner >= 0) & (owner < len(self.sizes))
+        place, owner = place[inside], owner[inside]
+        offset = place - begins[owner]
+        whole = (self.sizes[owner] >= SHORTEST_EDITED) & (offset + STEPS // 2 <= self.sizes[owner])
+        place, self.owner, self.offset = place[whole], owner[whole].astype(np.int32), offset[whole].astype(np.int32)
+        self._slice(data, begins)
+        self._add_walks(data, place)
+
+    def _slice(self, data: np.ndarray, begins: np.ndarray) -> None:
+        """For each slice of 64 characters, the bits of the places where each symbol stands."""
+        counts = np.maximum(-(-(self.sizes - SLICE) // SLICE_STEP), 0) + 1
+        self.first_slice = np.cumsum(counts) - counts
+        item, number = _entries(np.zeros(len(counts), np.int64), counts)
+        # the last slice of a long item ends with it
+        self.slice_begin = np.minimum(number * SLICE_STEP, np.maximum(self.sizes[item] - SLICE, 0))
+        self.slice_size = np.minimum(self.sizes[item], SLICE)
+        allowed = np.where(self.sizes[item] > SLICE, self.most_edits * SLICE_ALLOWANCE, self.most_edits)
+        self.slice_edits = (allowed * self.slice_size).astype(np.int64)
+        self.masks = np.zeros(len(item) * SYMBOLS, np.uint64)
+        rows = np.arange(len(item)) * SYMBOLS
+        for i in range(SLICE):
+            used = i < self.slice_size
+            symbols = data[(begins[item] + self.slice_begin + i)[used]] % SYMBOLS
+            self.masks[rows[used] + symbols] |= np.uint64(1 << i)
+
+    def _add_walks(self, data: np.ndarray, place: np.ndarray) -> None:
+        """Add walks for items of each magnitude of length until enough of their edited copies are found."""
+        random = np.random.default_rng(11)
+        group = np.frexp(self.sizes)[1]
+        open_groups = {int(g) for g in np.unique(group[self.sizes >= SHORTEST_EDITED])}
+        tried = [i for g in open_groups for i in np.resize(np.flatnonzero(group == g), max(TRIALS, (group == g).sum())).tolist()]
+        copies, copy_begins = _joined([edited(self.texts[i], self.most_edits, random) for i in tried])
+        tried = np.array(tried, np.int64)
+        starts = _word_starts(copies)
+        copy = np.searchsorted(copy_begins, starts, "right") - 1
+        found = np.zeros(len(tried), bool)
+        own = lambda keys, items: keys ^ (items.astype(np.uint64) + np.uint64(1)) * MIX
+        self.walks: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        while open_groups and len(self.walks) < MOST_WALKS:
+            walk = len(self.walks)
+            used = np.flatnonzero(np.isin(group[self.owner], list(open_groups)))
+            keys = walk_keys(data, place[used], walk)
+            met = np.isin(own(walk_keys(copies, starts, walk), tried[copy]), own(keys, self.owner[used]))
+            found[copy[met]] = True
+            order = np.argsort(keys, kind="stable")
+            near = np.zeros(1 << FILTER_BITS, bool)
+            near[keys >> np.uint64(64 - FILTER_BITS)] = True
+            self.walks.append((near, keys[order], used[order].astype(np.int32)))
+            open_groups = {g for g in open_groups if found[group[tried] == g].mean() < TARGET_RECALL}
+
+    def _meetings(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Starts in the texts and entries of the index whose keys are equal."""
+        for walk, (near, known, entries) in enumerate(self.walks):
+            keys = walk_keys(data, starts, walk)
+            maybe = np.flatnonzero(near.take(keys >> np.uint64(64 - FILTER_BITS)))
+            keys = keys[maybe]
+            which, entry = _entries(np.searchsorted(known, keys), np.searchsorted(known, keys, "right"))
+            for at in range(0, len(which), AT_ONCE):
+                yield starts[maybe[which[at : at + AT_ONCE]]], entries[entry[at : at + AT_ONCE]]
+
+    def _alike(self, data: np.ndarray, start: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Whether the slice of the item around each meeting is found near it with few enough edits."""
+        item, offset = self.owner[entry], self.offset[entry]
+        last = np.append(self.first_slice[1:], len(self.slice_begin))[item] - 1
+        part = np.minimum(self.first_slice[item] + np.maximum(offset - SLICE // 4, 0) // SLICE_STEP, last)
+        size = self.slice_size[part]
+        rows, at = part * SYMBOLS, start - offset + self.slice_begin[part] - SHIFT
+        one, end = np.uint64(1), (size - 1).astype(np.uint64)
+        plus, minus = np.full(len(part), ~np.uint64(0)), np.zeros(len(part), np.uint64)
+        score = size.copy()
+        best = score.copy()
+        for step in range(int(size.max(initial=0)) + 2 * SHIFT):
+            equal = self.masks.take(rows + data.take(at + step, mode="clip") % SYMBOLS)
+            across = (((equal & plus) + plus) ^ plus) | equal
+            up, down = minus | ~(across | plus), plus & across
+            score += (up >> end & one).astype(np.int64)
+            score -= (down >> end & one).astype(np.int64)
+            np.minimum(best, score, out=best)
+            up, down = up << one, down << one
+            plus, minus = down | ~(equal | minus | up), up & (equal | minus)
+        return best <= self.slice_edits[part]
 
     def search(self, texts: list[bytes]) -> list[dict[int, int]]:
         """For each text, the items found in it (by place in the block) with their number of edits."""
         found: list[dict[int, int]] = [{} for _ in texts]
         data, begins = _joined(texts := [normalise(t) for t in texts])
-        starts = _word_starts(data)
-        starts = starts[self.seeded[_seeds(data, starts)]]
-        meetings = []
-        for walk in range(WALKS):
-            for keys in walk_keys(data, starts, walk, self.lengths).values():
-                low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-                which = np.repeat(np.arange(len(keys)), high - low)
-                entry = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - high, high - low)
-                meetings.append(np.stack([starts[which] - self.offset[entry], self.owner[entry], starts[which]], 1))
-        if not meetings:
-            return found
-        begin, item, start = np.concatenate(meetings).T
-        doc = np.searchsorted(begins, start, "right") - 1
-        # meetings of one occurrence agree on where the item begins, up to its edits
-        for d, i, near in np.unique(np.stack([doc, item, begin // 16], 1), axis=0).tolist():
+        words = _word_starts(data)
+        likely = set()
+        for at in range(0, len(words), AT_ONCE):
+            starts = words[at : at + AT_ONCE]
+            for start, i in self.short.search(data, starts):
+                found[np.searchsorted(begins, start, "right") - 1][i] = 0
+            for start, entry in self._meetings(data, starts):
+                alike = self._alike(data, start, entry)
+                start, entry = start[alike], entry[alike]
+                doc = np.searchsorted(begins, start, "right") - 1
+                # meetings of one occurrence agree on where the item begins, up to its edits
+                near = (start - self.offset[entry] - begins[doc]) // SHIFT
+                likely.update(zip(doc.tolist(), self.owner[entry].tolist(), near.tolist()))
+        for d, i, near in sorted(likely):
             pattern = self.texts[i]
             allowed = int(self.most_edits * len(pattern))
             if found[d].get(i) == 0:
                 continue
-            begin_in_text = near * 16 - int(begins[d])
-            part = texts[d][max(0, begin_in_text - allowed) : max(0, begin_in_text + 16 + len(pattern) + allowed)]
+            part = texts[d][max(0, near * SHIFT - allowed) : max(0, (near + 1) * SHIFT + len(pattern) + allowed)]
             edits = edit_distance_within(pattern, part)
             if edits <= allowed:
                 found[d][i] = min(edits, found[d].get(i, edits))
@@ -211,8 +318,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, item_id, edits.
 
     The items are searched for in blocks; each pass writes what it finds
-    before the next begins. Items without text, or shorter than 16
-    characters, are never found.
+    before the next begins. Items shorter than 16 characters are found
+    only unedited, as whole words; items without text are never found. A
+    row that repeats gives its leaks again.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int")
     for items in item_blocks(benchmark):
