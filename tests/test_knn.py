@@ -150,3 +150,14 @@ def test_queries_do_not_pass_through_the_driver(spark, monkeypatch):
     assert all(len(rows) <= 1 and "_qvector" not in columns for columns, rows in seen)
     monkeypatch.undo()
     assert sorted((r.query_id, r.id, r["rank"]) for r in hits.collect()) == _brute(X, ids, Q, 5, "cosine")
+
+
+def test_ties_do_not_multiply_candidates(spark):
+    """Of many equal items only k leave a task, those with the smallest keys."""
+    from irisvec.operators.knn import topk_candidates
+
+    items = spark.range(3000).selectExpr("id", "array(1.0f, 2.0f) AS vector").coalesce(1)
+    queries = spark.createDataFrame([(7, [1.0, 1.0])], "query_id long, vector array<float>")
+    found, _ = topk_candidates(items, queries, k=4)
+    assert found.count() <= 8
+    assert [r.id for r in knn(items, queries, k=4).orderBy("rank").collect()] == [0, 1, 2, 3]

@@ -92,3 +92,14 @@ def test_long_sentences_are_answered_whole(spark):
     contexts = spark.createDataFrame([(1, f"{sentence} Nothing else.")], "request_id long, context string")
     queries = spark.createDataFrame([(1, "where ends tower3")], "request_id long, query_text string")
     assert rag.extractive_answers(contexts, queries, sentences=1).collect()[0].answer == sentence
+
+
+def test_texts_do_not_travel_with_candidates(spark, monkeypatch):
+    carried = []
+    search = rt.knn
+    monkeypatch.setattr(rt, "knn", lambda items, queries, **how: carried.extend(how["carry"]) or search(items, queries, **how))
+    q = spark.createDataFrame([(1, [1.0, 0.0], 2)], "request_id long, vector array<float>, _k int")
+    passages = spark.createDataFrame([(5, [1.0, 0.0], "some text")], "passage_id long, vector array<float>, text string")
+    images = spark.createDataFrame([(6, [1.0, 1.0], "a/b.png")], "id long, vector array<float>, path string")
+    assert [r.payload for r in rt.mixed_top_k(q, passages, images).orderBy("rank").collect()] == ["some text", "a/b.png"]
+    assert not {"text", "path"} & set(carried)
