@@ -1,255 +1,145 @@
 """Near-duplicate vectors: every pair with cosine at least a threshold, exactly.
 
-A blocked similarity join with a proven bound instead of comparing all
-pairs:
-
-1. Pivots (a few distinct item directions) split the items into cells;
-   an item's home is its most similar pivot.
-2. With theta = arccos(threshold), an item is also copied to every cell
-   whose pivot lies within (angle to its home pivot + 2 theta).  By the
-   triangle inequality on angles, for any pair within theta each item
-   reaches the other's home cell, so each pair meets in the home cell of
-   its smaller key and is emitted there only.
-3. A cell holding many blocks of rows is split again the same way:
-   pivots sampled from its own homes (stored per cell and read by the
-   tasks that hold the cell) give each row a second-level home and
-   replicas within the cell, and a pair meets in the sub-cell of its
-   smaller key's homes.
-4. A remaining large (sub-)cell is cut into S x S blocks: homes are split
-   S ways and members S ways, each row is copied S times, so no task
-   holds more than ~2 blocks of rows.
-5. Inside a block a matrix product scores home x member rows and only
-   pairs above the threshold leave the task.
-
-No step gathers an unbounded group, and the result is exact.
+The items are dealt once into cells of equal size, stored in the shared
+checkpoint folder. Each task takes one cell and reads half of the others,
+block by block, so that every pair of cells meets once. No vector is copied
+for a comparison, and a task holds one cell and one block, so disk grows
+with the items and memory does not grow at all.
+
+Most pairs are ruled out by a short sketch of each unit vector: its
+coordinates along the main directions of the cell, and the length of what
+is left. By the Cauchy-Schwarz inequality the product of two sketches is
+never below the cosine, so no pair is lost. The others are scored in
+double precision.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from irisvec.operators.ivf import _prepare, seed_centroids
 from irisvec.session import ensure_worker_imports, new_work_dir
 from irisvec.sources.storage import open_storage
 
 PAIR_SCHEMA = T.StructType(
     [T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()), T.StructField("score", T.DoubleType())]
 )
-REPLICA_SCHEMA = T.StructType(
-    [
-        T.StructField("cell", T.IntegerType()),
-        T.StructField("home", T.BooleanType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("vector", T.ArrayType(T.FloatType())),
-    ]
-)
-
-
-SPLIT_SCHEMA = T.StructType(
-    [
-        T.StructField("cell", T.IntegerType()),
-        T.StructField("cell2", T.IntegerType()),
-        T.StructField("home", T.BooleanType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("vector", T.ArrayType(T.FloatType())),
-    ]
-)
-
-
-def _replicate_kernel(bc, margin_angle: float):
-    def kernel(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        P = bc.value
-        d = P.shape[1]
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            ids = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            vecs = rb.column(1)
-            X = pc.list_flatten(vecs).to_numpy(zero_copy_only=False).astype(np.float64).reshape(n, d)
-            U = X / np.linalg.norm(X, axis=1, keepdims=True)
-            ang = np.arccos(np.clip(U @ P.T, -1.0, 1.0))
-            home = np.argmin(ang, axis=1)
-            reach = ang <= (ang[np.arange(n), home] + margin_angle)[:, None]
-            ii, cc = np.nonzero(reach)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(cc.astype(np.int32), pa.int32()),
-                    pa.array(cc == home[ii], pa.bool_()),
-                    pa.array(ids[ii], pa.int64()),
-                    vecs.take(pa.array(ii)),
-                ],
-                schema=REPLICA_SCHEMA_ARROW,
-            )
-
-    import pyarrow as pa
-
-    REPLICA_SCHEMA_ARROW = pa.schema(
-        [("cell", pa.int32()), ("home", pa.bool_()), ("id", pa.int64()), ("vector", pa.list_(pa.float32()))]
-    )
-    return kernel
-
 
-def _split_kernel(pivot_root: str, margin_angle: float):
-    """Within oversized cells: nearest second-level pivot (read per cell from storage) and replicas."""
+# Directions of a sketch.
+DIRECTIONS = 64
+# Sketches are 32-bit floats; their products are off by less than this.
+SKETCH_ERROR = 1e-5
+# Sketches multiplied with a block at a time.
+SKETCH_ROWS = 2048
+# Pairs whose vectors are held side by side, to compute their exact scores.
+PAIR_CHUNK = 4096
+
+
+def _runs(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + SKETCH_ROWS] for start in range(0, len(rows), SKETCH_ROWS))
+
+
+class _Rows:
+    """A run of a cell's items: their ids, vectors and norms, and the place of the first one in the cell."""
+
+    def __init__(self, batch: pa.RecordBatch, start: int):
+        self.start = start
+        self.ids = batch.column(0).to_numpy()
+        self.X = pc.list_flatten(batch.column(1)).to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        self.norms = np.concatenate([np.linalg.norm(x.astype(np.float64), axis=1) for x in _runs(self.X)])
+
+    def units(self) -> Iterator[np.ndarray]:
+        for x, norm in zip(_runs(self.X), _runs(self.norms)):
+            with np.errstate(invalid="ignore", divide="ignore"):
+                yield np.nan_to_num(x / norm[:, None], posinf=0.0, neginf=0.0)  # a vector without direction pairs with none
+
+    def directions(self) -> np.ndarray:
+        """The directions along which these vectors are longest, as columns."""
+        return np.linalg.eigh(sum(u.T @ u for u in self.units()))[1][:, -DIRECTIONS:]
+
+    def sketch(self, directions: np.ndarray) -> np.ndarray:
+        along = np.concatenate([u @ directions for u in self.units()])
+        left = np.sqrt(np.maximum(1.0 - np.einsum("ij,ij->i", along, along), 0.0))
+        return np.column_stack([along, left]).astype(np.float32)
+
+
+def _read_runs(files: pafs.FileSystem, path: str, rows: int) -> Iterator[_Rows]:
+    start = 0
+    with files.open_input_file(path) as source:
+        for batch in pq.ParquetFile(source).iter_batches(batch_size=rows):
+            yield _Rows(batch, start)
+            start += batch.num_rows
+
+
+def _pairs(held: _Rows, sketch: np.ndarray, other: _Rows, other_sketch: np.ndarray, threshold: float, one_cell: bool):
+    """Record batches of the pairs between two runs; within one cell each pair is taken in one order only."""
+    for first in range(0, len(sketch), SKETCH_ROWS):
+        ii, jj = np.nonzero(sketch[first : first + SKETCH_ROWS] @ other_sketch.T >= threshold - SKETCH_ERROR)
+        ii += first
+        if one_cell:
+            ordered = held.start + ii < other.start + jj
+            ii, jj = ii[ordered], jj[ordered]
+        for at in range(0, len(ii), PAIR_CHUNK):
+            i, j = ii[at : at + PAIR_CHUNK], jj[at : at + PAIR_CHUNK]
+            dots = np.einsum("ij,ij->i", held.X[i].astype(np.float64), other.X[j].astype(np.float64))
+            with np.errstate(invalid="ignore", divide="ignore"):
+                score = dots / (held.norms[i] * other.norms[j])
+            a, b = held.ids[i], other.ids[j]
+            found = (score >= threshold) & (a != b)
+            if found.any():
+                columns = np.minimum(a, b)[found], np.maximum(a, b)[found], score[found]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=PAIR_SCHEMA.names)
+
+
+def _cell_kernel(folder: str, held_rows: int, block_rows: int, threshold: float):
+    """For each cell number: the pairs within the cell, and those with half of the other cells."""
 
     def kernel(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
-
-        fs, base = open_storage(pivot_root)
-        cache = {}
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            cells = rb.column(0).to_numpy(zero_copy_only=False)
-            homes = rb.column(1).to_numpy(zero_copy_only=False)
-            ids = rb.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            vecs = rb.column(3)
-            out_c, out_c2, out_h, out_i = [], [], [], []
-            for c in np.unique(cells):
-                c = int(c)
-                if c not in cache:
-                    t = pq.read_table(f"{base}/cell={c}", filesystem=fs)
-                    order = np.argsort(t.column("pid").to_numpy())
-                    P = np.stack(t.column("vector").to_numpy(zero_copy_only=False)[order]).astype(np.float64)
-                    cache[c] = (t.column("pid").to_numpy()[order], P / np.linalg.norm(P, axis=1, keepdims=True))
-                pids, P = cache[c]
-                rows = np.flatnonzero(cells == c)
-                X = np.stack(vecs.take(pa.array(rows)).to_numpy(zero_copy_only=False)).astype(np.float64)
-                U = X / np.linalg.norm(X, axis=1, keepdims=True)
-                ang = np.arccos(np.clip(U @ P.T, -1.0, 1.0))
-                home2 = np.argmin(ang, axis=1)
-                reach = ang <= (ang[np.arange(len(rows)), home2] + margin_angle)[:, None]
-                ii, kk = np.nonzero(reach)
-                out_c.append(np.full(ii.size, c, dtype=np.int32))
-                out_c2.append(pids[kk].astype(np.int32))
-                out_h.append(homes[rows[ii]] & (kk == home2[ii]))
-                out_i.append(rows[ii])
-            take = pa.array(np.concatenate(out_i))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(out_c), pa.int32()),
-                    pa.array(np.concatenate(out_c2), pa.int32()),
-                    pa.array(np.concatenate(out_h), pa.bool_()),
-                    pa.array(ids[np.concatenate(out_i)], pa.int64()),
-                    vecs.take(take),
-                ],
-                names=["cell", "cell2", "home", "id", "vector"],
-            )
+        files, root = open_storage(folder)
+        cells = sorted(f.path for f in files.get_file_info(pafs.FileSelector(root)) if f.path.endswith(".parquet"))
+        n = len(cells)
+        for cell in (c for batch in batches for c in batch.column(0).to_pylist() if c < n):
+            # of an even number of cells, those half-way round meet from one side only
+            steps = [step for step in range(n // 2 + 1) if 2 * step < n or cell < n // 2]
+            for held in _read_runs(files, cells[cell], held_rows):
+                directions = held.directions()
+                sketch = held.sketch(directions)
+                for step in steps:
+                    for other in _read_runs(files, cells[(cell + step) % n], block_rows):
+                        yield from _pairs(held, sketch, other, other.sketch(directions), threshold, step == 0)
 
     return kernel
 
 
-def _pairs_in_block(threshold: float):
-    def pairs(pdf):
-        import numpy as np
-        import pandas as pd
-
-        homes = pdf[pdf["_role"] == "h"]
-        members = pdf[pdf["_role"] == "m"]
-        if homes.empty or members.empty:
-            return pd.DataFrame({"id_a": [], "id_b": [], "score": []})
-        H = np.stack(homes["vector"].to_numpy()).astype(np.float64)
-        M = np.stack(members["vector"].to_numpy()).astype(np.float64)
-        hn, mn = np.linalg.norm(H, axis=1), np.linalg.norm(M, axis=1)
-        S = (H @ M.T) / (hn[:, None] * mn[None, :])
-        hid = homes["id"].to_numpy()
-        mid = members["id"].to_numpy()
-        ii, jj = np.nonzero((S >= threshold - 1e-9) & (hid[:, None] < mid[None, :]))
-        exact = np.einsum("ij,ij->i", H[ii], M[jj]) / (hn[ii] * mn[jj])
-        keep = exact >= threshold
-        return pd.DataFrame({"id_a": hid[ii][keep], "id_b": mid[jj][keep], "score": exact[keep]})
-
-    return pairs
-
-
 def near_duplicates(
     items: DataFrame,
     threshold: float = 0.98,
     key: str = "id",
     vector: str = "vector",
-    rows_per_cell: int = 2048,
+    rows_per_cell: int = 16384,
     block_rows: int = 2048,
-    max_cells: int = 4096,
-    seed: int = 23,
     split_over: int | None = None,
 ) -> DataFrame:
-    """(id_a, id_b, score) for every pair of distinct items with cosine >= ``threshold``, id_a < id_b."""
+    """(id_a, id_b, score) for every pair of distinct items with cosine >= ``threshold``, id_a < id_b.
+
+    A task compares one cell of about ``rows_per_cell`` items with blocks
+    of ``block_rows`` others. A cell with more than ``split_over`` items
+    (twice ``rows_per_cell`` by default) is held in parts.
+    """
     spark = items.sparkSession
     ensure_worker_imports(spark)
-    split_over = split_over if split_over is not None else 16 * block_rows
-    # Several passes read the items (count, pivots, replication); keep them instead of recomputing.
-    base = items.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    n = base.count()
-    if n < 2:
-        return spark.createDataFrame([], PAIR_SCHEMA)
-    cells = max(1, min(max_cells, n // rows_per_cell))
-    pivots = seed_centroids(_prepare(base, "id", "vector", "cosine"), cells, seed)
-    bc = spark.sparkContext.broadcast(np.asarray(pivots, dtype=np.float64))
-    theta = math.acos(threshold)
-    replicas = base.mapInArrow(_replicate_kernel(bc, 2 * theta + 1e-6), REPLICA_SCHEMA).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    sizes = {r["cell"]: r["_n"] for r in replicas.groupBy("cell").agg(F.count(F.lit(1)).alias("_n")).collect()}
-    # Cells holding many times a block are split again by pivots sampled from their own homes,
-    # with the same bound, so the quadratic work inside a cell stays per block.
-    big = sorted(c for c, m in sizes.items() if m > split_over)
-    if big:
-        pivot_root = new_work_dir(spark, "neardup_pivots")
-        stride = max(2, rows_per_cell)
-        sampled = replicas.where(
-            F.col("home") & F.col("cell").isin(big) & (F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.lit(stride)) == 0)
-        )
-        # Every big cell keeps at least one pivot (its smallest-hash home) so all its rows have a home.
-        fallback = (
-            replicas.where(F.col("home") & F.col("cell").isin(big))
-            .groupBy("cell")
-            .agg(F.min_by(F.struct("id", "vector"), F.xxhash64("id", F.lit(seed + 1))).alias("_p"))
-            .select("cell", "_p.id", "_p.vector")
-        )
-        pivots2 = sampled.select("cell", "id", "vector").unionByName(fallback).dropDuplicates(["cell", "id"])
-        w = Window.partitionBy("cell").orderBy("id")
-        pivots2.withColumn("pid", (F.row_number().over(w) - 1).cast("int")).write.partitionBy("cell").parquet(pivot_root)
-        salt = F.pmod(F.xxhash64("id"), F.lit(max(1, split_over // max(1, block_rows))))
-        split = (
-            replicas.where(F.col("cell").isin(big))
-            .repartition("cell", salt)
-            .mapInArrow(_split_kernel(pivot_root, 2 * theta + 1e-6), SPLIT_SCHEMA)
-        )
-        rest = replicas.where(~F.col("cell").isin(big)).withColumn("cell2", F.lit(0))
-        parts = rest.select("cell", "cell2", "home", "id", "vector").unionByName(split)
-    else:
-        parts = replicas.withColumn("cell2", F.lit(0)).select("cell", "cell2", "home", "id", "vector")
-    counts = parts.groupBy("cell", "cell2").agg(F.count(F.lit(1)).alias("_n"))
-    splits = counts.select(
-        "cell", "cell2", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_s")
-    )
-    # One row per (cell, sub-cell): bounded by the number of pivots, so it is broadcast.
-    r = parts.join(F.broadcast(splits), on=["cell", "cell2"])
-    bucket = F.pmod(F.xxhash64("id"), F.col("_s")).cast("int")
-    as_home = r.where("home").select(
-        "cell", "cell2", bucket.alias("_hb"), F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_mb"),
-        F.lit("h").alias("_role"), "id", "vector",
-    )
-    as_member = r.select(
-        "cell", "cell2", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_hb"), bucket.alias("_mb"),
-        F.lit("m").alias("_role"), "id", "vector",
-    )
-    blocks = as_home.unionByName(as_member)
-    return blocks.groupBy("cell", "cell2", "_hb", "_mb").applyInPandas(_pairs_in_block(threshold), PAIR_SCHEMA)
+    base = items.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"))
+    cells = max(1, math.ceil(base.count() / rows_per_cell))
+    folder = new_work_dir(spark, "near-duplicate-cells")
+    base.repartition(cells).write.option("maxRecordsPerFile", 0).parquet(folder)
+    kernel = _cell_kernel(folder, split_over or 2 * rows_per_cell, block_rows, threshold)
+    return spark.range(0, cells, 1, cells).mapInArrow(kernel, PAIR_SCHEMA)
