@@ -1,27 +1,46 @@
 """Grouped top-k: the best groups (say, wiki articles) per query, a few hits each.
 
-Two passes over the items, both inside Arrow batches with the query
-block broadcast:
-
-1. per batch, the best score of each group for each query; only groups
-   that can still be among a query's top ``groups`` are emitted, and a
-   max aggregate merges batches.  A group's batch holding its best item
-   always emits it, so the merged maxima are exact for the groups that
-   matter.
-2. the items of each query's chosen groups are scored exactly and the
-   best ``per_group`` per group are ranked.
-
-Neither pass shuffles vectors, and a hot group is just rows in many
-batches, never one task's whole input.
+Two passes over the items, both inside Arrow batches. The queries are
+stored in blocks of bounded size in the shared checkpoint folder, and
+tasks read one block after another:
+
+1. each run of items gives the best groups it holds for each query, by
+   their best item. A group among a query's best is also among the best of
+   the run that holds its best item, so Spark only has to merge these.
+2. the items of each query's chosen groups are scored, and the best
+   ``per_group`` of each group are ranked.
+
+Neither pass shuffles item vectors or sends queries through the driver, and
+a hot group is just rows in many batches, never one task's whole input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from irisvec.operators.knn import (
+    DEFAULT_MAX_QUERY_BYTES,
+    ITEM_BYTES,
+    ITEM_CHUNK,
+    PAIR_CHUNK,
+    _best_of_each,
+    _item_runs,
+    _read_block,
+    _write_blocks,
+)
+from irisvec.session import ensure_worker_imports, new_work_dir
+
+# Queries scored per matrix product inside a task, bounding its memory.
+QUERY_CHUNK = 512
+# Items of chosen groups scored at a time, each with one query.
+PAIRS = 1 << 18
 
 _BEST_SCHEMA = T.StructType(
     [T.StructField("_qkey", T.LongType()), T.StructField("_group", T.LongType()), T.StructField("score", T.DoubleType())]
@@ -36,120 +55,124 @@ _HIT_SCHEMA = T.StructType(
 )
 
 
-def _best_kernel(bc, top_groups):
+def _unit(X: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    return X / np.where(norms > 0, norms, 1.0)[:, None]
+
+
+class _Items:
+    """A run of items in the order of their groups: group ``g`` holds rows ``starts[g]`` to ``starts[g + 1]``."""
+
+    def __init__(self, batch: pa.RecordBatch, dim: int):
+        group = batch.column(2).to_numpy()
+        order = np.argsort(group, kind="stable")
+        flat = pc.list_flatten(batch.column(1)).to_numpy(zero_copy_only=False)
+        if flat.size != batch.num_rows * dim:
+            raise ValueError(f"item vectors must all have {dim} elements")
+        X = flat.reshape(-1, dim).astype(np.float64)
+        norms = np.sqrt(np.einsum("ij,ij->i", X, X))
+        order = order[(norms[order] > 0) & np.isfinite(norms[order])]  # a zero vector is near to nothing
+        self.ids, self.X, self.norms = batch.column(0).to_numpy()[order], X[order], norms[order]
+        self.units = _unit(self.X, self.norms)
+        self.groups, starts, self.sizes = np.unique(group[order], return_index=True, return_counts=True)
+        self.starts = np.append(starts, len(order))
+
+    def exact(self, rows: np.ndarray, block: dict, queries: np.ndarray) -> np.ndarray:
+        score = np.empty(len(rows))
+        for start in range(0, len(rows), PAIR_CHUNK):
+            i, j = rows[start : start + PAIR_CHUNK], queries[start : start + PAIR_CHUNK]
+            score[start : start + PAIR_CHUNK] = np.einsum("ij,ij->i", self.X[i], block["Q"][j]) / (self.norms[i] * block["norms"][j])
+        return score
+
+
+def _read_queries(folder: str, number: int, code_mode: str | None) -> dict | None:
+    block = _read_block(folder, number, code_mode)
+    if block is not None:
+        block["norms"] = np.sqrt(block["qsq"])
+        block["units"] = _unit(block["Q"], block["norms"])
+        block["usable"] = np.flatnonzero(block["norms"] > 0)
+        if code_mode:
+            # the groups that queries chose, in order, where each one's queries start, and those queries
+            groups, queries = zip(*sorted(block["lists"].items()))
+            starts = np.cumsum([0, *map(len, queries), 0])
+            block["choices"] = np.append(groups, np.iinfo(np.int64).min), starts, np.concatenate(queries)
+    return block
+
+
+def _over_blocks(folder: str, n_blocks: int, code_mode: str | None, score: Callable[[_Items, dict], Iterator], schema: T.StructType):
+    """A task's kernel: ``score`` of every run of items with every query block."""
+
     def kernel(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def margin(x):
-            return 1e-6 + 1e-9 * np.abs(x)
-
-        def unpack(rb, d):
-            n = rb.num_rows
-            ids = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = pc.list_flatten(rb.column(1)).to_numpy(zero_copy_only=False)
-            if flat.size != n * d:
-                raise ValueError(f"item vectors must all have {d} elements")
-            X = flat.astype(np.float64).reshape(n, d)
-            groups = rb.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            return ids, X, groups
-
-        st = bc.value
-        qkeys, Q = st["keys"], st["Q"]
-        qn = np.sqrt(np.einsum("ij,ij->i", Q, Q))
-        d = Q.shape[1]
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            ids, X, groups = unpack(rb, d)
-            order = np.argsort(groups, kind="stable")
-            X, groups = X[order], groups[order]
-            starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
-            ug = groups[starts]
-            xn = np.sqrt(np.einsum("ij,ij->i", X, X))
-            for q0 in range(0, len(qkeys), 1024):
-                q1 = min(q0 + 1024, len(qkeys))
-                S = (X @ Q[q0:q1].T) / (xn[:, None] * qn[None, q0:q1])
-                M = np.maximum.reduceat(S, starts, axis=0)
-                g = min(top_groups, M.shape[0])
-                top = -np.sort(-np.partition(-M, g - 1, axis=0)[:g], axis=0) if g < M.shape[0] else -np.sort(-M, axis=0)
-                thr = top[g - 1]
-                keep = M >= (thr - margin(thr))[None, :]
-                gi, qj = np.nonzero(keep)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(qkeys[q0 + qj], pa.int64()),
-                        pa.array(ug[gi], pa.int64()),
-                        pa.array(M[gi, qj], pa.float64()),
-                    ],
-                    names=["_qkey", "_group", "score"],
-                )
+        held, reached = {}, {}
+        for run in _item_runs(batches, ITEM_BYTES if n_blocks > 1 else 1):
+            for number in range(n_blocks):
+                if number not in held:
+                    held = {number: _read_queries(folder, number, code_mode)}
+                if held[number] is None:
+                    continue
+                # what a block's queries have reached outlives the block
+                held[number]["reached"] = reached.setdefault(number, np.full(len(held[number]["keys"]), -np.inf))
+                for batch in (b.slice(start, ITEM_CHUNK) for b in run for start in range(0, b.num_rows, ITEM_CHUNK)):
+                    for columns in score(_Items(batch, held[number]["Q"].shape[1]), held[number]):
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=schema.names)
 
     return kernel
 
 
-def _hit_kernel(bc, per_group):
-    def kernel(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def margin(x):
-            return 1e-6 + 1e-9 * np.abs(x)
-
-        def unpack(rb, d):
-            n = rb.num_rows
-            ids = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = pc.list_flatten(rb.column(1)).to_numpy(zero_copy_only=False)
-            if flat.size != n * d:
-                raise ValueError(f"item vectors must all have {d} elements")
-            X = flat.astype(np.float64).reshape(n, d)
-            groups = rb.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
-            return ids, X, groups
-
-        st = bc.value
-        qkeys, Q, allowed = st["keys"], st["Q"], st["allowed"]
-        qn = np.sqrt(np.einsum("ij,ij->i", Q, Q))
-        d = Q.shape[1]
-        for rb in batches:
-            if rb.num_rows == 0:
+def _best_groups(most: int):
+    """(query, group, score): the groups of a run that can be among a query's ``most`` best, by their best item."""
+
+    def score(items: _Items, block: dict):
+        reached, usable = block["reached"], block["usable"]
+        for q0 in range(0, len(usable) if len(items.ids) else 0, QUERY_CHUNK):
+            queries = usable[q0 : q0 + QUERY_CHUNK]
+            S = items.units @ block["units"][queries].T
+            best = np.maximum.reduceat(S, items.starts[:-1], axis=0)
+            # scores this close to the last one may tie with it once rounded to six decimals
+            near = best >= reached[queries] - 2e-6
+            rising = np.flatnonzero(np.count_nonzero(near, axis=0) >= most)
+            if len(rising):
+                last = np.partition(best[:, rising], len(best) - most, axis=0)[len(best) - most]
+                reached[queries[rising]] = np.maximum(reached[queries[rising]], last)
+                near[:, rising] &= best[:, rising] >= last - 2e-6
+            group, query = np.nonzero(near)
+            if not len(group):
                 continue
-            ids, X, groups = unpack(rb, d)
-            xn = np.sqrt(np.einsum("ij,ij->i", X, X))
-            out_q, out_g, out_i, out_s = [], [], [], []
-            for j in range(len(qkeys)):
-                idx = np.flatnonzero(np.isin(groups, allowed[j]))
-                if idx.size == 0:
-                    continue
-                sc = (X[idx] @ Q[j]) / (xn[idx] * qn[j])
-                gr = groups[idx]
-                order = np.lexsort((-sc, gr))
-                sc, gr, idx = sc[order], gr[order], idx[order]
-                starts = np.flatnonzero(np.r_[True, gr[1:] != gr[:-1]])
-                pos = np.arange(gr.size) - np.repeat(starts, np.diff(np.r_[starts, gr.size]))
-                # the per_group-th best of the row's group, or -inf when the group is smaller
-                cut_pos = starts + per_group - 1
-                ends = np.r_[starts[1:], gr.size]
-                cut = np.where(cut_pos < ends, sc[np.minimum(cut_pos, gr.size - 1)], -np.inf)
-                cut_row = np.repeat(cut, ends - starts)
-                keep = (pos < per_group) | (sc >= cut_row - margin(cut_row))
-                out_q.append(np.full(keep.sum(), qkeys[j], dtype=np.int64))
-                out_g.append(gr[keep])
-                out_i.append(ids[idx[keep]])
-                out_s.append(sc[keep])
-            if out_q:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(out_q), pa.int64()),
-                        pa.array(np.concatenate(out_g), pa.int64()),
-                        pa.array(np.concatenate(out_i), pa.int64()),
-                        pa.array(np.concatenate(out_s), pa.float64()),
-                    ],
-                    names=["_qkey", "_group", "_ikey", "score"],
-                )
-
-    return kernel
+            # the first of each group's items that has its best score
+            many = items.sizes[group]
+            pair = np.repeat(np.arange(len(group)), many)
+            row = np.arange(len(pair)) + np.repeat(items.starts[group] - np.cumsum(many) + many, many)
+            is_best = np.flatnonzero(S[row, query[pair]] == best[group, query][pair])
+            row = row[is_best[np.unique(pair[is_best], return_index=True)[1]]]
+            exact, group = items.exact(row, block, queries[query]), items.groups[group]
+            top = _best_of_each(query, -exact, group, np.full(len(queries), most))
+            yield block["keys"][queries[query[top]]], group[top], exact[top]
+
+    return score
+
+
+def _group_hits(per_group: int):
+    """(query, group, item, score): the best ``per_group`` items of a run for each query that chose their group."""
+
+    def score(items: _Items, block: dict):
+        groups, starts, choosers = block["choices"]
+        group = np.repeat(items.groups, items.sizes)
+        at = np.searchsorted(groups[:-1], group)
+        many = np.where(groups[at] == group, starts[at + 1] - starts[at], 0)
+        done = np.cumsum(many)
+        end = 0
+        while end < len(group):
+            first, before = end, done[end - 1] if end else 0
+            end = max(first + 1, int(np.searchsorted(done, before + PAIRS, side="right")))
+            part = many[first:end]
+            row = np.repeat(np.arange(first, end), part)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(part) - part, part)
+            query = choosers[np.repeat(starts[at[first:end]], part) + place]
+            exact = items.exact(row, block, query)
+            pair = np.unique(np.column_stack([query, group[row]]), axis=0, return_inverse=True)[1].ravel()
+            top = _best_of_each(pair, -exact, items.ids[row], np.full(len(row), per_group))
+            yield block["keys"][query[top]], group[row[top]], items.ids[row[top]], exact[top]
+
+    return score
 
 
 def grouped_knn(
@@ -163,7 +186,7 @@ def grouped_knn(
     item_vector: str = "vector",
     query_key: str = "query_id",
     query_vector: str = "vector",
-    max_query_bytes: int = 64 * 1024 * 1024,
+    max_query_bytes: int = DEFAULT_MAX_QUERY_BYTES,
 ) -> DataFrame:
     """Per query the ``groups`` best groups by their best item (cosine), ``per_group`` hits each.
 
@@ -173,78 +196,33 @@ def grouped_knn(
     Items with a null group take no part.
     """
     spark = items.sparkSession
-    first = queries.select(query_vector).limit(1).collect()
-    if first:
-        per_query = max(len(first[0][0]), 1) * 8 + 64
-        max_rows = max(1, max_query_bytes // per_query)
-        n = queries.limit(max_rows + 1).count()
-        if n > max_rows:
-            # Too many queries for one broadcast: search hash blocks of them one after another.
-            blocks = -(-queries.count() // max_rows) + 1
-            bucket = F.pmod(F.xxhash64(F.col(query_key)), F.lit(blocks))
-            parts = [
-                grouped_knn(
-                    items, queries.where(bucket == b), group_column=group_column, groups=groups, per_group=per_group,
-                    item_key=item_key, item_vector=item_vector, query_key=query_key, query_vector=query_vector,
-                    max_query_bytes=max_query_bytes * 2,
-                )
-                for b in range(blocks)
-            ]
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
+    ensure_worker_imports(spark)
     isel = items.where(F.col(group_column).isNotNull()).select(
         F.col(item_key).cast("long"), F.col(item_vector), F.col(group_column).cast("long")
     )
-    qrows = queries.select(F.col(query_key).cast("long"), F.col(query_vector)).collect()
-    if not qrows:
-        schema = T.StructType(
-            [
-                T.StructField(query_key, T.LongType()),
-                T.StructField(group_column, T.LongType()),
-                T.StructField(item_key, T.LongType()),
-                T.StructField("score", T.DoubleType()),
-                T.StructField("group_rank", T.IntegerType()),
-                T.StructField("hit_rank", T.IntegerType()),
-            ]
-        )
-        return spark.createDataFrame([], schema)
-    keys = np.array([r[0] for r in qrows], dtype=np.int64)
-    Q = np.array([np.asarray(r[1], dtype=np.float64) for r in qrows])
-    bc = spark.sparkContext.broadcast({"keys": keys, "Q": Q})
-    best = (
-        isel.mapInArrow(_best_kernel(bc, groups), _BEST_SCHEMA)
-        .groupBy("_qkey", "_group")
-        .agg(F.max("score").alias("score"))
-    )
-    w = Window.partitionBy("_qkey").orderBy(F.col("score").desc(), F.col("_group").asc())
-    best = best.withColumn("_rn", F.row_number().over(w))
-    best = best.withColumn("_cut", F.min(F.when(F.col("_rn") <= groups, F.col("score"))).over(Window.partitionBy("_qkey")))
-    chosen = best.where(F.col("score") >= F.col("_cut") - 1e-6 - 1e-9 * F.abs(F.col("_cut"))).select("_qkey", "_group")
-    chosen_rows = chosen.groupBy("_qkey").agg(F.collect_list("_group").alias("g")).collect()
-    allowed_map = {r[0]: np.array(r[1], dtype=np.int64) for r in chosen_rows}
-    allowed = [allowed_map.get(int(k), np.array([], dtype=np.int64)) for k in keys]
-    bc2 = spark.sparkContext.broadcast({"keys": keys, "Q": Q, "allowed": allowed})
-    group_ids = sorted({int(g) for a in allowed for g in a})
-    needed = spark.createDataFrame([(g,) for g in group_ids], f"{group_column} long")
-    hits = (
-        isel.join(F.broadcast(needed), on=group_column, how="left_semi")
-        .select(*isel.columns)
-        .mapInArrow(_hit_kernel(bc2, per_group), _HIT_SCHEMA)
+    asked = queries.select(
+        F.col(query_key).cast("long").alias("_qkey"), F.col(query_vector).alias("_qvector"), F.lit(per_group).alias("_k")
     )
-    r = F.round(F.col("score"), 6)
-    hw = Window.partitionBy("_qkey", "_group").orderBy(r.desc(), F.col("_ikey").asc())
-    hits = hits.withColumn("hit_rank", F.row_number().over(hw)).where(F.col("hit_rank") <= per_group)
-    heads = hits.where(F.col("hit_rank") == 1).select("_qkey", "_group", F.col("score").alias("_best"))
-    gw = Window.partitionBy("_qkey").orderBy(F.round("_best", 6).desc(), F.col("_group").asc())
-    heads = heads.withColumn("group_rank", F.row_number().over(gw)).where(F.col("group_rank") <= groups)
-    out = hits.join(heads.select("_qkey", "_group", "group_rank"), on=["_qkey", "_group"])
-    return out.select(
+    folder, n_blocks, asked = _write_blocks(asked, max_query_bytes)
+    best = isel.mapInArrow(_over_blocks(folder, n_blocks, None, _best_groups(groups), _BEST_SCHEMA), _BEST_SCHEMA)
+    best = best.groupBy("_qkey", "_group").agg(F.max("score").alias("score"))
+    by_query = Window.partitionBy("_qkey").orderBy(F.round("score", 6).desc(), F.col("_group").asc())
+    ranked = best.withColumn("group_rank", F.row_number().over(by_query)).where(F.col("group_rank") <= groups)
+    # stored once, as both the second pass and the final ranks read the chosen groups
+    table = new_work_dir(spark, "chosen-groups")
+    ranked.select("_qkey", "_group", "group_rank").write.parquet(table)
+    chosen = spark.read.schema("_qkey long, _group long, group_rank int").parquet(table)
+
+    lists = chosen.groupBy("_qkey").agg(F.collect_list("_group").alias("_code"))
+    folder, n_blocks, _ = _write_blocks(asked.join(lists, "_qkey"), max_query_bytes)
+    hits = isel.mapInArrow(_over_blocks(folder, n_blocks, "int", _group_hits(per_group), _HIT_SCHEMA), _HIT_SCHEMA)
+    by_group = Window.partitionBy("_qkey", "_group").orderBy(F.round("score", 6).desc(), F.col("_ikey").asc())
+    hits = hits.withColumn("hit_rank", F.row_number().over(by_group)).where(F.col("hit_rank") <= per_group)
+    return hits.join(chosen, on=["_qkey", "_group"]).select(
         F.col("_qkey").alias(query_key),
         F.col("_group").alias(group_column),
         F.col("_ikey").alias(item_key),
         "score",
-        F.col("group_rank").cast("int"),
-        F.col("hit_rank").cast("int"),
+        "group_rank",
+        "hit_rank",
     )

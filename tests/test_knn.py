@@ -119,6 +119,24 @@ def test_grouped_top_k_brute_force_and_blocks(spark):
         assert sorted((r.query_id, r.g, r.id, r.group_rank, r.hit_rank) for r in got) == sorted(want)
 
 
+def test_grouped_search_collects_no_queries(spark, monkeypatch):
+    """Whatever is collected on the way is a single row of counts, and only the best groups of tied ones leave a task."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from irisvec.operators.grouped import grouped_knn
+
+    items = spark.range(3000).selectExpr("id", "array(1.0f, 2.0f) AS vector", "id div 3 AS g").coalesce(1)
+    queries = spark.createDataFrame([(7, [1.0, 1.0]), (8, [2.0, 1.0])], "query_id long, vector array<float>")
+    seen, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda df: seen.append(rows := collect(df)) or rows)
+    hits = grouped_knn(items, queries, group_column="g", groups=3, per_group=2, max_query_bytes=80)
+    assert all(len(rows) <= 1 for rows in seen)
+    monkeypatch.undo()
+    want = [(q, g, 3 * g + i, g + 1, i + 1) for q in (7, 8) for g in range(3) for i in range(2)]
+    assert sorted((r.query_id, r.g, r.id, r.group_rank, r.hit_rank) for r in hits.collect()) == want
+    assert grouped_knn(items, queries.limit(0), group_column="g").collect() == []
+
+
 def test_a_zero_vector_hides_no_hits(spark):
     items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [0.5, 0.5])], "id long, vector array<float>")
     queries = spark.createDataFrame([(7, [1.0, 0.1])], "qid long, qv array<float>")
