@@ -103,3 +103,13 @@ def test_texts_do_not_travel_with_candidates(spark, monkeypatch):
     images = spark.createDataFrame([(6, [1.0, 1.0], "a/b.png")], "id long, vector array<float>, path string")
     assert [r.payload for r in rt.mixed_top_k(q, passages, images).orderBy("rank").collect()] == ["some text", "a/b.png"]
     assert not {"text", "path"} & set(carried)
+
+
+def test_texts_beyond_the_budget_are_not_read(spark):
+    """The running word count is taken over numbers alone, so its window sorts no texts."""
+    hits = spark.createDataFrame([(1, 100, 1), (1, 101, 2)], "request_id long, passage_id long, rank int")
+    ps = spark.createDataFrame([(100, "a", 600), (101, "b", 500)], "passage_id long, text string, n_words int")
+    plan = build_context(hits, ps, 1000)._jdf.queryExecution().optimizedPlan().toString()
+    window = plan[plan.index("Window ") :]
+    assert "text#" not in window.split("LogicalRDD")[0]
+    assert [r.context for r in build_context(hits, ps, 1000).collect()] == ["a"]
