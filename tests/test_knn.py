@@ -179,3 +179,26 @@ def test_ties_do_not_multiply_candidates(spark):
     found, _ = topk_candidates(items, queries, k=4)
     assert found.count() <= 8
     assert [r.id for r in knn(items, queries, k=4).orderBy("rank").collect()] == [0, 1, 2, 3]
+
+
+def test_many_hits_do_not_multiply_candidates(spark):
+    """Tasks return little more than the k best items of all, not k each; a repeated key loses none."""
+    from irisvec.operators.knn import topk_candidates
+
+    rng = np.random.default_rng(12)
+    X = rng.standard_normal((4000, 8)).astype(np.float32)
+    ids = np.arange(4000, dtype=np.int64)
+    Q = rng.standard_normal((3, 8)).astype(np.float32)
+    items = spark.createDataFrame(pd.DataFrame({"id": ids, "vector": list(X)}), "id long, vector array<float>").repartition(8)
+    queries = spark.createDataFrame(
+        pd.DataFrame({"query_id": [0, 1, 2], "vector": list(Q), "k": [300, 300, 5]}), "query_id long, vector array<float>, k int"
+    )
+    found, _ = topk_candidates(items, queries, k_column="k")
+    assert found.where("_k = 300").count() < 2 * 400
+    for bound in (64 * 1024 * 1024, 100):
+        got = knn(items, queries, k_column="k", max_query_bytes=bound).collect()
+        assert sorted((r.query_id, r.id, r["rank"]) for r in got) == _brute(X, ids, Q, [300, 300, 5], "cosine")
+    twice = queries.where("query_id = 0").unionByName(queries.where("query_id = 1").selectExpr("0L AS query_id", "vector", "5 AS k"))
+    alone = topk_candidates(items, queries.where("query_id = 1").selectExpr("query_id", "vector", "5 AS k"), k_column="k")[0]
+    both = topk_candidates(items, twice, k_column="k")[0].where("_k = 5")
+    assert {r._ikey for r in alone.collect()} == {r._ikey for r in both.collect()}
