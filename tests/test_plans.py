@@ -83,4 +83,4 @@ def test_log_summaries_aggregate_before_shuffle(spark, sf001):
 def test_near_duplicates_never_pair_everything(spark, sf001):
     p = plan(search.near_duplicate_images(spark, sf001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
-    assert "FlatMapGroupsInPandas" in p  # blocks are scored by matrix products inside groups
+    assert "MapInArrow" in p  # stored cells are scored by matrix products inside tasks
