@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from irisvec.functions.vectors import is_valid_vector
+from irisvec.session import new_work_dir
 
 NORMALIZED_OP = "_op"
 
@@ -40,13 +41,26 @@ def latest_per_key(changes: DataFrame, key: str = "id") -> DataFrame:
     return changes.groupBy(key).agg(win.alias("_w")).select(key, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+def without_keys(start: DataFrame, keys: DataFrame, key: str = "id") -> DataFrame:
+    """Rows of ``start`` whose key is not among ``keys``.
+
+    The keys are stored first, so Spark knows how many there are when it
+    plans the join: few are sent to the rows, which then stay where they
+    are, and many are joined by a shuffle that spreads the rows evenly.
+    """
+    spark = start.sparkSession
+    folder = new_work_dir(spark, "changed-keys")
+    keys.select(key).write.parquet(folder)
+    return start.join(spark.read.schema(keys.select(key).schema).parquet(folder), on=key, how="left_anti")
+
+
 def merge_changes(start: DataFrame, winners: DataFrame, key: str = "id") -> DataFrame:
     """Drop every key that has a winning change, then add the winning upserts as rows.
 
     ``winners`` holds one normalized change per key with the columns of
     ``start`` already filled for upserts.
     """
-    kept = start.join(winners.select(key), on=key, how="left_anti")
+    kept = without_keys(start, winners, key)
     upserts = winners.where(F.col(NORMALIZED_OP) == "upsert").select(*start.columns)
     return kept.unionByName(upserts)
 
@@ -79,7 +93,7 @@ def apply_deletes(start: DataFrame, changes: DataFrame) -> DataFrame:
         .select("id")
         .distinct()
     )
-    return start.join(keys, on="id", how="left_anti")
+    return without_keys(start, keys)
 
 
 def apply_changes(start: DataFrame, changes: DataFrame, dim: int = 512) -> DataFrame:

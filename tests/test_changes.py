@@ -52,3 +52,13 @@ def test_deletes_ignore_time(spark):
     start = spark.createDataFrame([(1, "a", "x", [1.0], None, None, _t(9))], START_SCHEMA)
     feed = spark.createDataFrame([(1, 1, "Delete", None, None, None, _t(0), _t(0))], FEED_SCHEMA)
     assert ch.apply_deletes(start, feed).count() == 0
+
+
+def test_few_changes_leave_the_collection_where_it_was_read(spark):
+    start = spark.createDataFrame([(i, "a", "x", [1.0], None, None, _t(0)) for i in range(40)], START_SCHEMA)
+    feed = spark.createDataFrame([(i, i, "upsert", "b", "x", [2.0], _t(1), _t(1)) for i in range(30, 50)], FEED_SCHEMA)
+    winners = ch.upsert_rows(ch.latest_per_key(ch.normalized_changes(feed)), start.columns)
+    kept = ch.without_keys(start, winners)
+    assert {r.id for r in kept.collect()} == set(range(30))
+    # rows that are shuffled for a join that then needs no shuffle come back in a few tasks
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
